@@ -42,10 +42,9 @@ LEVEL_TOTALS_BROADCAST_ROWS = 2_000_000
 
 def transition_key(histories: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per customer and level L whose purchase L exists and is not null."""
-    last = F.least(F.size("history"), F.lit(config.max_level))
-    exploded = histories.select(
-        "customer_id", "history",
-        F.explode(F.sequence(F.lit(config.min_level), F.greatest(last, F.lit(config.min_level - 1)))).alias("level"),
+    levels = F.sequence(F.lit(config.min_level), F.lit(config.max_level))
+    exploded = histories.where(F.size("history") >= config.min_level).select(
+        "customer_id", "history", F.explode(levels).alias("level"),
     ).where(F.col("level") <= F.size("history"))
     return (
         exploded.select(

@@ -2,19 +2,7 @@
 
 Every job reads the Parquet tables it needs from ``tables_dir`` and returns
 its result as a lazy DataFrame; jobs that also write tables put them under
-the session's checkpoint folder. SQL files beside the modules state the same
-results over the input tables for testing against another engine.
+the session's checkpoint folder. The ``*_sql`` modules beside the job modules
+state the same results as SQL over the input tables (registered as views
+under their table names), so the jobs can be checked against another engine.
 """
-
-from pathlib import Path
-
-_SQL_DIR = Path(__file__).parent
-
-
-def reference_sql(name: str) -> str:
-    """The SQL text that states the result of job ``name``."""
-    return (_SQL_DIR / f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
