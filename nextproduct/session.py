@@ -7,6 +7,7 @@ folder is read from the session; the library never picks a local one itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +28,25 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session, or fail clearly."""
+    """Return the shared checkpoint folder of the session.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir``. A
+    single-machine session (master ``local``) without one gets a fresh
+    temporary folder, since there every task runs on the same machine.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every "
-                "executor can reach before running this job"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder every "
+                    "executor can reach before running this job"
+                )
+            root = tempfile.mkdtemp(prefix="nextproduct-")
         sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
