@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.functions.text import alias_product, join_key
 
-PURCHASE_ORDER = (F.col("installed_at").asc_nulls_last(), F.col("subscription_id").asc_nulls_last())
+def purchase_order():
+    """Install date ascending with missing dates last, then subscription id."""
+    return (F.col("installed_at").asc_nulls_last(), F.col("subscription_id").asc_nulls_last())
 
 
 def _purchase_window():
-    return Window.partitionBy("customer_id").orderBy(*PURCHASE_ORDER)
+    return Window.partitionBy("customer_id").orderBy(*purchase_order())
 
 
 def number_purchases(clean: DataFrame) -> DataFrame:
