@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from nextproduct.config import DEFAULT_CONFIG
 
+# White space trimmed around a price: the ASCII space, tab and line-break characters.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 # A decimal number: optional sign, digits, at most one point, one digit at least.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -31,14 +34,18 @@ def parse_price(text) -> Column:
     Every ',' becomes '.', surrounding white space is trimmed, and what is left
     must be a decimal number. '1.234,56' thus becomes '1.234.56' and is null.
     """
-    t = F.regexp_replace(F.regexp_replace(_col(text), ",", "."), r"^\s+|\s+$", "")
+    t = F.btrim(F.translate(_col(text), ",", "."), F.lit(WHITE_SPACE))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def is_paying(price) -> Column:
-    """A finite price above zero; NaN compares above every number in Spark."""
+    """A finite price above zero.
+
+    NaN sorts above every number in Spark, infinity included, so the upper
+    bound also rejects NaN; a null price gives null, which filters drop.
+    """
     p = _col(price)
-    return p.isNotNull() & ~F.isnan(p) & (p > 0) & (p < F.lit(float("inf")))
+    return (p > 0) & (p < F.lit(float("inf")))
 
 
 def is_excluded_product(product, excluded=DEFAULT_CONFIG.excluded_products) -> Column:

@@ -175,7 +175,7 @@ def rank_transitions(counts: DataFrame, checkpoint: bool = True) -> DataFrame:
         "seen", lambda x: F.struct(x["product"].alias("product"), x["n"].alias("n"), F.col("p_of")[x["product"]].alias("p"))
     )
     lifted = F.filter(with_p, lambda x: x["n"] < x["p"])
-    tier12 = F.array_sort(F.transform(lifted, score))
+    tier12 = F.sort_array(F.transform(lifted, score))
     seen_n = F.map_from_entries(F.transform("seen", lambda x: F.struct(x["product"], x["n"])))
 
     def backfill_entry(y):
@@ -208,10 +208,16 @@ def rank_transitions(counts: DataFrame, checkpoint: bool = True) -> DataFrame:
 
 
 def explode_ranked(ranked: DataFrame) -> DataFrame:
-    """Long form of a ranked matrix: one row per key and product."""
+    """Long form of a ranked matrix: one row per key and product.
+
+    Every key ranks at least one product, so the outer explode yields the
+    same rows as a plain one; it is used because a plain explode makes the
+    optimizer infer a non-empty filter on ``ranked`` and evaluate the whole
+    ranking expression a second time below the explode.
+    """
     return ranked.select(
         "level", "prefix", join_key("prefix").alias("prefix_key"),
-        F.posexplode("ranked").alias("pos", "r"),
+        F.posexplode_outer("ranked").alias("pos", "r"),
     ).select(
         "level", "prefix", "prefix_key",
         (F.col("pos") + 1).cast("int").alias("rank"),
