@@ -8,6 +8,8 @@ under which recommendations are looked up.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +25,99 @@ def _purchase_window():
     return Window.partitionBy("customer_id").orderBy(*purchase_order())
 
 
-def number_purchases(clean: DataFrame) -> DataFrame:
-    """Zero-based position of every purchase in its customer's date order."""
-    return (
-        clean.where(F.col("customer_id").isNotNull())
-        .withColumn("ordinal", (F.row_number().over(_purchase_window()) - 1).cast("int"))
-        .select("customer_id", "ordinal", "subscription_id", "product", "installed_at")
+NUMBERED_SCHEMA = "customer_id bigint, ordinal int, subscription_id string, product string, installed_at timestamp_ntz"
+EDGE_SCHEMA = "part int, first_customer bigint, first_rows bigint, last_customer bigint, last_rows bigint, rows bigint"
+
+
+def _partition_edges(batches):
+    """One summary row per partition: its first and last customer and their row counts."""
+    part, first, last = None, None, None
+    first_rows = last_rows = rows = 0
+    for b in batches:
+        if not len(b):
+            continue
+        part = int(b["_part"].iloc[0])
+        cust = b["customer_id"].to_numpy()
+        if first is None:
+            first = int(cust[0])
+        first_rows += int((cust == first).sum())
+        tail = int(cust[-1])
+        tail_rows = int((cust == tail).sum())
+        last_rows = last_rows + tail_rows if tail == last else tail_rows
+        last = tail
+        rows += len(b)
+    if part is not None:
+        yield pd.DataFrame([{
+            "part": part, "first_customer": first, "first_rows": first_rows,
+            "last_customer": last, "last_rows": last_rows, "rows": rows,
+        }])
+
+
+def _carry_offsets(edges: list) -> dict:
+    """Rows of each partition's first customer that sit in earlier partitions."""
+    offsets, carry_customer, carry_rows = {}, None, 0
+    for e in sorted(edges, key=lambda r: r["part"]):
+        offset = carry_rows if e["first_customer"] == carry_customer else 0
+        offsets[e["part"]] = offset
+        if e["first_customer"] == e["last_customer"]:
+            carry_customer, carry_rows = e["first_customer"], offset + e["rows"]
+        else:
+            carry_customer, carry_rows = e["last_customer"], e["last_rows"]
+    return offsets
+
+
+def _number_partition(offsets: dict):
+    """Number one sorted partition, continuing across its Arrow batches."""
+
+    def run(batches):
+        first, current, count = None, None, 0
+        for b in batches:
+            if not len(b):
+                continue
+            part = int(b["_part"].iloc[0])
+            cust = b["customer_id"].to_numpy()
+            if first is None:
+                first = int(cust[0])
+            local = pd.Series(cust).groupby(cust, sort=False).cumcount().to_numpy()
+            if current is not None:
+                local = local + np.where(cust == current, count, 0)
+            ordinal = local + np.where(cust == first, offsets.get(part, 0), 0)
+            current, count = int(cust[-1]), int(local[-1]) + 1
+            yield pd.DataFrame({
+                "customer_id": cust.astype("int64"),
+                "ordinal": ordinal.astype("int32"),
+                "subscription_id": b["subscription_id"],
+                "product": b["product"],
+                "installed_at": b["installed_at"],
+            })
+
+    return run
+
+
+def number_purchases(clean: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Zero-based position of every purchase in its customer's date order.
+
+    A customer may own a large share of all rows, so the numbering does not
+    put a customer in one task. Rows are range-partitioned on the full order
+    (customer, install date, subscription id), which splits a hot customer
+    over several partitions, and sorted within each. Each partition numbers
+    its rows locally; only a partition's first customer can continue from
+    earlier partitions, so one summary row per partition gives the offset
+    to add. The sorted rows are checkpointed, which fixes the partitioning
+    for both passes.
+    """
+    from nextproduct.session import materialize
+
+    spark = clean.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("customer_id").asc(), *purchase_order()]
+    rows = clean.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "subscription_id", "product", "installed_at"
     )
+    ordered = materialize(rows.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    tagged = ordered.withColumn("_part", F.spark_partition_id())
+    edges = [r.asDict() for r in tagged.mapInPandas(_partition_edges, EDGE_SCHEMA).collect()]
+    return tagged.mapInPandas(_number_partition(_carry_offsets(edges)), NUMBERED_SCHEMA)
 
 
 def first_purchases(clean: DataFrame, slots: int = DEFAULT_CONFIG.history_slots) -> DataFrame:
