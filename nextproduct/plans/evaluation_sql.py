@@ -26,4 +26,36 @@ SELECT CAST(ev.level AS INTEGER) AS level, count(*) AS evaluated, count(top.pref
        count(*) FILTER (WHERE list_contains(top.top, ev.target)) AS hits
 FROM ev LEFT JOIN top ON ev.prefix = top.prefix GROUP BY ev.level"""
 
-STATEMENTS = {"holdout_hit_rate": HOLDOUT_HIT_RATE_SQL}
+
+def _backtest_round(month: str) -> str:
+    """One walk-forward round: the ranking statement over purchases before ``month``."""
+    cut = f"TIMESTAMP '{month}'"
+    train = RANKED_CTE.replace(
+        "FROM clean WHERE customer_id IS NOT NULL\n",
+        f"FROM clean WHERE customer_id IS NOT NULL AND installed_at < {cut}\n",
+    )
+    return f"""SELECT * FROM (WITH {train},
+top AS (
+  SELECT prefix, list(product ORDER BY rank)[1:5] AS top FROM matrix
+  WHERE len(list_filter(prefix, lambda x: x IS NULL)) = 0 GROUP BY level, prefix
+),
+nxt AS (
+  SELECT customer_id, target FROM (
+    SELECT customer_id, CASE WHEN product = 'PABX Virtual ' THEN 'PABX Virtual' ELSE product END AS target,
+           row_number() OVER (PARTITION BY customer_id ORDER BY installed_at, subscription_id NULLS LAST) AS rn
+    FROM clean WHERE customer_id IS NOT NULL AND installed_at >= {cut}
+      AND installed_at < {cut} + INTERVAL 1 MONTH)
+  WHERE rn = 1 AND target IS NOT NULL
+),
+ev AS (SELECT h.customer_id, h.prefix, n.target FROM hist h JOIN nxt n USING (customer_id) WHERE len(h.history) <= 10)
+SELECT DATE '{month}' AS month, count(*) AS evaluated, count(top.prefix) AS matched,
+       count(*) FILTER (WHERE list_contains(top.top, ev.target)) AS hits
+FROM ev LEFT JOIN top ON ev.prefix = top.prefix)"""
+
+
+WALK_FORWARD_BACKTEST_SQL = "\nUNION ALL\n".join(_backtest_round(f"2017-{m:02d}-01") for m in range(1, 10))
+
+STATEMENTS = {
+    "holdout_hit_rate": HOLDOUT_HIT_RATE_SQL,
+    "walk_forward_backtest": WALK_FORWARD_BACKTEST_SQL,
+}
