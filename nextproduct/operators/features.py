@@ -74,6 +74,21 @@ def purchase_labels_wide(labels: DataFrame, products: list[str]) -> DataFrame:
     return per_customer.select("customer_id", F.map_from_arrays(keys, counts).alias("bought"))
 
 
+def purchase_label_columns(labels: DataFrame, products: list[str], prefix: str = "bought_") -> DataFrame:
+    """Purchase labels pivoted to one ``<prefix><product>`` count column per product.
+
+    The pivot values are passed in, so the columns do not depend on the data;
+    missing cells are 0.
+    """
+    if len(products) > MAX_LABEL_PRODUCTS:
+        raise ValueError(f"{len(products)} label products; pass a shorter product list")
+    wide = labels.groupBy("customer_id").pivot("product", products).agg(F.sum("purchases"))
+    return wide.select(
+        "customer_id",
+        *[F.coalesce(F.col(f"`{p}`"), F.lit(0).cast("bigint")).alias(f"{prefix}{p}") for p in products],
+    )
+
+
 def percentile_curve(values: DataFrame, column: str, percentiles) -> DataFrame:
     """Exact, linearly interpolated cuts; one row per percentile, null when empty."""
     fractions = F.array(*[F.lit(p / 100.0) for p in percentiles])

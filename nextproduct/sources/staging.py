@@ -34,33 +34,36 @@ def write_file_partition(df: DataFrame, path: str) -> None:
        .partitionBy("source_file").parquet(path))
 
 
-def ingest_one_file(lines: DataFrame, source_file: str, staging_path: str, rejects_path: str) -> None:
-    staged, rejects = parse_extract_lines(lines.where(F.col("source_file") == source_file))
+def ingest_files(lines: DataFrame, names: list[str], staging_path: str, rejects_path: str) -> None:
+    """Parse and write the given files in one job; their partitions are replaced."""
+    staged, rejects = parse_extract_lines(lines.where(F.col("source_file").isin(names)))
     write_file_partition(staged, staging_path)
     write_file_partition(rejects, rejects_path)
 
 
 def ingest_by_file(
-    lines: DataFrame, staging_path: str, rejects_path: str, done_path: str, max_files: int | None = None
+    lines: DataFrame, staging_path: str, rejects_path: str, done_path: str,
+    max_files: int | None = None, files_per_job: int = 1,
 ) -> list[str]:
     """Ingest the files of ``lines`` in name order, skipping finished ones.
 
-    Stops after ``max_files`` new files when given. Returns the files
-    ingested by this call.
+    Files go ``files_per_job`` at a time into one Spark job; they are marked
+    done only after their rows are written, so a stop inside a job leaves
+    unmarked files whose partial partitions the next run replaces. Stops
+    after ``max_files`` new files when given. Returns the files ingested by
+    this call.
     """
     spark = lines.sparkSession
     files = sorted(r["source_file"] for r in lines.select("source_file").distinct().collect())
     finished = done_files(spark, done_path)
-    ingested = []
-    for name in files:
-        if name in finished:
-            continue
-        if max_files is not None and len(ingested) >= max_files:
-            break
-        ingest_one_file(lines, name, staging_path, rejects_path)
-        spark.createDataFrame([(name,)], "source_file string").write.mode("append").parquet(done_path)
-        ingested.append(name)
-    return ingested
+    todo = [f for f in files if f not in finished]
+    if max_files is not None:
+        todo = todo[:max_files]
+    for start in range(0, len(todo), files_per_job):
+        group = todo[start:start + files_per_job]
+        ingest_files(lines, group, staging_path, rejects_path)
+        spark.createDataFrame([(g,) for g in group], "source_file string").write.mode("append").parquet(done_path)
+    return todo
 
 
 def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:

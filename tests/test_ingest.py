@@ -106,3 +106,26 @@ def test_csv_reader_skips_long_lines(spark, tmp_path):
     got = read_extract_csv(spark, str(path)).collect()
     assert [(r["cd_ChaveCliente"], r["Servico"], r["Periodicidade"]) for r in got] == [
         ("1", "Site; combo", "Mensal"), ("3", "Gest\xe3o", None)]
+
+
+def test_csv_reader_keeps_file_order_across_splits(spark, tmp_path):
+    body = [f"{i % 7};p{i % 50};Email;Ativo;{i},00;2017-01-01;;;;;Mensal" for i in range(3000)]
+    path = tmp_path / "big.csv"
+    path.write_bytes(("\n".join([HEADER] + body) + "\n").encode("latin-1"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_extract_csv(spark, str(path))
+        assert df.rdd.getNumPartitions() > 3
+        got = [r["nr_PrecoMensal"] for r in df.orderBy("source_file", "split_start", "split_row").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [f"{i},00" for i in range(3000)]
+
+
+def test_restart_with_several_files_per_job(spark, tmp_path):
+    rows = [(f, n, bytearray(t.encode("latin-1"))) for f, n, t in CRAFTED]
+    lines = _lines_df(spark, rows)
+    paths = (str(tmp_path / "staging"), str(tmp_path / "rejects"), str(tmp_path / "done"))
+    assert G.ingest_by_file(lines, *paths, files_per_job=2) == ["a.csv", "b.csv"]
+    whole, _ = parse_extract_lines(lines)
+    assert sorted(G.read_staging(spark, paths[0]).collect()) == sorted(whole.collect())

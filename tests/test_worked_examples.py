@@ -205,3 +205,10 @@ def test_status_filter_runs_before_deduplication(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     clean = C.clean_subscriptions(df)
     assert [(r["subscription_id"], r["line_no"]) for r in clean.collect()] == [("s1", 1)]
+
+
+def test_label_columns_pivot(spark):
+    labels = spark.createDataFrame([(1, "A", 2), (2, "B", 1)], "customer_id bigint, product string, purchases bigint")
+    wide = X.purchase_label_columns(labels, ["A", "B", "C"])
+    assert wide.columns == ["customer_id", "bought_A", "bought_B", "bought_C"]
+    assert sorted(tuple(r) for r in wide.collect()) == [(1, 2, 0, 0), (2, 0, 1, 0)]
