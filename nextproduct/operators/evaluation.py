@@ -14,15 +14,15 @@ from nextproduct.operators.sequences import build_histories
 from nextproduct.operators.serving import servable
 
 
-def _top_products(ranked: DataFrame, k: int) -> DataFrame:
+def _top_products(ranked: DataFrame, k: int, by=()) -> DataFrame:
     return servable(ranked).select(
-        "prefix", F.slice(F.transform("ranked", lambda r: r["product"]), 1, k).alias("_top")
+        *by, "prefix", F.slice(F.transform("ranked", lambda r: r["product"]), 1, k).alias("_top")
     )
 
 
-def _score(evaluated: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+def _score(evaluated: DataFrame, ranked: DataFrame, k: int, by=()) -> DataFrame:
     """Attach matched/hit flags: the serving prefix is a key, and the target is in its top k."""
-    return evaluated.join(_top_products(ranked, k), "prefix", "left").select(
+    return evaluated.join(_top_products(ranked, k, by), [*by, "prefix"], "left").select(
         "*",
         F.col("_top").isNotNull().alias("matched"),
         F.coalesce(F.array_contains("_top", F.col("target")), F.lit(False)).alias("hit"),
@@ -49,35 +49,46 @@ def holdout_hit_rate(histories: DataFrame, k: int = 5, config: RecommenderConfig
     )
 
 
-def backtest_round(clean: DataFrame, month: dt.date, k: int = 5, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One walk-forward round: train on purchases before ``month``, test on it."""
-    start = F.lit(month).cast("timestamp_ntz")
-    end = F.lit(month).cast("timestamp_ntz") + F.make_ym_interval(F.lit(0), F.lit(1))
-    hist = build_histories(clean.where(F.col("installed_at") < start), config)
-    ranked = train_ranked(hist, config)
-    first_in_month = Window.partitionBy("customer_id").orderBy(
+def walk_forward_backtest(clean: DataFrame, months: list[dt.date], k: int = 5, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly rounds: train on purchases before each month, test on that month.
+
+    All rounds are trained in one pass. Each cleaned purchase is copied to
+    every round that starts after its install date, and histories, counts
+    and rankings are grouped by round as well as by their usual keys, so the
+    rounds share scans and shuffles instead of running one job each.
+    """
+    spark = clean.sparkSession
+    starts = F.array(*[F.lit(m).cast("timestamp_ntz") for m in months])
+    by = ("round",)
+    replicated = clean.withColumn("round", F.explode(F.filter(starts, lambda m: F.col("installed_at") < m)))
+    hist = build_histories(replicated, config, by)
+    ranked = train_ranked(hist, config, by=by)
+    first_in_month = Window.partitionBy("round", "customer_id").orderBy(
         F.col("installed_at").asc(), F.col("subscription_id").asc_nulls_last()
     )
+    month_of = F.trunc("installed_at", "month").cast("timestamp_ntz")
     nxt = (
-        clean.where(F.col("customer_id").isNotNull() & (F.col("installed_at") >= start) & (F.col("installed_at") < end))
+        clean.where(F.col("customer_id").isNotNull())
+        .withColumn("round", month_of)
+        .where(F.col("round").isin([F.lit(m).cast("timestamp_ntz") for m in months]))
         .withColumn("_rn", F.row_number().over(first_in_month))
         .where(F.col("_rn") == 1)
-        .select("customer_id", alias_product("product", config.product_aliases).alias("target"))
+        .select("round", "customer_id", alias_product("product", config.product_aliases).alias("target"))
         .where(F.col("target").isNotNull())
     )
-    evaluated = hist.where(F.size("history") <= config.serving_prefix).select("customer_id", "prefix").join(nxt, "customer_id")
-    scored = _score(evaluated, ranked, k)
-    return scored.agg(
+    evaluated = hist.where(F.size("history") <= config.serving_prefix).select("round", "customer_id", "prefix").join(
+        nxt, ["round", "customer_id"]
+    )
+    per_round = _score(evaluated, ranked, k, by).groupBy("round").agg(
         F.count(F.lit(1)).alias("evaluated"),
-        F.coalesce(F.sum(F.col("matched").cast("bigint")), F.lit(0).cast("bigint")).alias("matched"),
-        F.coalesce(F.sum(F.col("hit").cast("bigint")), F.lit(0).cast("bigint")).alias("hits"),
-    ).select(F.lit(month).alias("month"), "evaluated", "matched", "hits")
-
-
-def walk_forward_backtest(clean: DataFrame, months: list[dt.date], k: int = 5, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rounds for each month, stacked into one result."""
-    rounds = [backtest_round(clean, m, k, config) for m in months]
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out
+        F.sum(F.col("matched").cast("bigint")).alias("matched"),
+        F.sum(F.col("hit").cast("bigint")).alias("hits"),
+    )
+    rounds = spark.range(1).select(F.explode(starts).alias("round"))
+    zero = F.lit(0).cast("bigint")
+    return rounds.join(per_round, "round", "left").select(
+        F.col("round").cast("date").alias("month"),
+        F.coalesce("evaluated", zero).alias("evaluated"),
+        F.coalesce("matched", zero).alias("matched"),
+        F.coalesce("hits", zero).alias("hits"),
+    )

@@ -40,28 +40,33 @@ from nextproduct.session import materialize
 LEVEL_TOTALS_BROADCAST_ROWS = 2_000_000
 
 
-def transition_key(histories: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per customer and level L whose purchase L exists and is not null."""
+def transition_key(histories: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG, by=()) -> DataFrame:
+    """One row per customer and level L whose purchase L exists and is not null.
+
+    ``by`` names extra columns carried along that split the histories into
+    independent groups (such as evaluation rounds); every later step groups
+    by them too.
+    """
     levels = F.sequence(F.lit(config.min_level), F.lit(config.max_level))
     exploded = histories.where(F.size("history") >= config.min_level).select(
-        "customer_id", "history", F.explode(levels).alias("level"),
+        *by, "customer_id", "history", F.explode(levels).alias("level"),
     ).where(F.col("level") <= F.size("history"))
     return (
         exploded.select(
-            "customer_id",
+            *by, "customer_id",
             F.col("level").cast("int").alias("level"),
             F.slice("history", 1, F.col("level") - 1).alias("prefix"),
             F.get("history", F.col("level") - 1).alias("next_product"),
         )
         .where(F.col("next_product").isNotNull())
         .withColumn("prefix_key", join_key("prefix"))
-        .select("customer_id", "level", "prefix", "prefix_key", "next_product")
+        .select(*by, "customer_id", "level", "prefix", "prefix_key", "next_product")
     )
 
 
-def transition_counts(keys: DataFrame) -> DataFrame:
+def transition_counts(keys: DataFrame, by=()) -> DataFrame:
     """Customers per (level, prefix, next product)."""
-    return keys.groupBy("level", "prefix", "next_product").agg(F.count(F.lit(1)).alias("n"))
+    return keys.groupBy(*by, "level", "prefix", "next_product").agg(F.count(F.lit(1)).alias("n"))
 
 
 def path_counts(histories: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -111,10 +116,10 @@ def transition_lift(shares: DataFrame) -> DataFrame:
     )
 
 
-def _level_totals(counts: DataFrame) -> DataFrame:
+def _level_totals(counts: DataFrame, by=()) -> DataFrame:
     """Per level: T, the products by popularity, and each product's P."""
-    p = counts.groupBy("level", "next_product").agg(F.sum("n").alias("p"))
-    return p.groupBy("level").agg(
+    p = counts.groupBy(*by, "level", "next_product").agg(F.sum("n").alias("p"))
+    return p.groupBy(*by, "level").agg(
         F.sum("p").alias("t"),
         F.sort_array(
             F.collect_list(F.struct((-F.col("p")).alias("neg_p"), F.col("next_product").alias("product")))
@@ -123,7 +128,7 @@ def _level_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def _attach_level_totals(keyed: DataFrame, totals: DataFrame) -> DataFrame:
+def _attach_level_totals(keyed: DataFrame, totals: DataFrame, by=()) -> DataFrame:
     """Join per-level totals to every key, as a broadcast when measured small.
 
     The totals table has one row per level whose array spans the level's
@@ -134,10 +139,10 @@ def _attach_level_totals(keyed: DataFrame, totals: DataFrame) -> DataFrame:
     catalogue_rows = totals.select(F.sum(F.size("by_popularity"))).first()[0] or 0
     if catalogue_rows <= LEVEL_TOTALS_BROADCAST_ROWS:
         totals = F.broadcast(totals)
-    return keyed.join(totals, "level")
+    return keyed.join(totals, [*by, "level"])
 
 
-def rank_transitions(counts: DataFrame, checkpoint: bool = True) -> DataFrame:
+def rank_transitions(counts: DataFrame, checkpoint: bool = True, by=()) -> DataFrame:
     """Full tiered ranking of every key: (level, prefix, ranked array).
 
     ``ranked`` lists every product of the key's level with P >= 1 once, best
@@ -145,11 +150,11 @@ def rank_transitions(counts: DataFrame, checkpoint: bool = True) -> DataFrame:
     """
     if checkpoint:
         counts = materialize(counts)
-    keyed = counts.groupBy("level", "prefix").agg(
+    keyed = counts.groupBy(*by, "level", "prefix").agg(
         F.collect_list(F.struct(F.col("next_product").alias("product"), "n")).alias("seen"),
         F.sum("n").alias("n_prefix"),
     )
-    keyed = _attach_level_totals(keyed, _level_totals(counts))
+    keyed = _attach_level_totals(keyed, _level_totals(counts, by), by)
 
     big_n, big_t = F.col("n_prefix"), F.col("t")
 
@@ -202,7 +207,7 @@ def rank_transitions(counts: DataFrame, checkpoint: bool = True) -> DataFrame:
                 backfill_entry,
             ),
         )
-        .select("level", "prefix", F.concat("_tier12", "_tier3").alias("ranked"))
+        .select(*by, "level", "prefix", F.concat("_tier12", "_tier3").alias("ranked"))
     )
     return ranked
 
@@ -231,9 +236,9 @@ def explode_ranked(ranked: DataFrame) -> DataFrame:
     )
 
 
-def train_ranked(histories: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG, checkpoint: bool = True) -> DataFrame:
-    """Ranked keys of all levels, trained on ``histories``."""
-    return rank_transitions(transition_counts(transition_key(histories, config)), checkpoint)
+def train_ranked(histories: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG, checkpoint: bool = True, by=()) -> DataFrame:
+    """Ranked keys of all levels, trained on ``histories``; one ranking per ``by`` group."""
+    return rank_transitions(transition_counts(transition_key(histories, config, by), by), checkpoint, by)
 
 
 def train_matrix(histories: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG, checkpoint: bool = True) -> DataFrame:

@@ -21,8 +21,8 @@ def purchase_order():
     return (F.col("installed_at").asc_nulls_last(), F.col("subscription_id").asc_nulls_last())
 
 
-def _purchase_window():
-    return Window.partitionBy("customer_id").orderBy(*purchase_order())
+def _purchase_window(by=()):
+    return Window.partitionBy(*by, "customer_id").orderBy(*purchase_order())
 
 
 NUMBERED_SCHEMA = "customer_id bigint, ordinal int, subscription_id string, product string, installed_at timestamp_ntz"
@@ -120,19 +120,20 @@ def number_purchases(clean: DataFrame, partitions: int | None = None) -> DataFra
     return tagged.mapInPandas(_number_partition(_carry_offsets(edges)), NUMBERED_SCHEMA)
 
 
-def first_purchases(clean: DataFrame, slots: int = DEFAULT_CONFIG.history_slots) -> DataFrame:
+def first_purchases(clean: DataFrame, slots: int = DEFAULT_CONFIG.history_slots, by=()) -> DataFrame:
     """The earliest ``slots`` purchases of every customer, numbered from 0.
 
     The row-number filter is planned as a per-group limit that already runs
     before the shuffle, so a customer with a very large share of the rows
-    sends at most ``slots`` rows per map task.
+    sends at most ``slots`` rows per map task. ``by`` names extra columns
+    that split the input into independent groups (such as evaluation rounds).
     """
     return (
         clean.where(F.col("customer_id").isNotNull())
-        .withColumn("_rn", F.row_number().over(_purchase_window()))
+        .withColumn("_rn", F.row_number().over(_purchase_window(by)))
         .where(F.col("_rn") <= slots)
         .withColumn("ordinal", (F.col("_rn") - 1).cast("int"))
-        .select("customer_id", "ordinal", "subscription_id", "product", "installed_at")
+        .select(*by, "customer_id", "ordinal", "subscription_id", "product", "installed_at")
     )
 
 
@@ -146,7 +147,7 @@ def history_level(first: DataFrame) -> DataFrame:
     return first.groupBy("customer_id").agg((F.max("ordinal") + 2).cast("int").alias("level"))
 
 
-def histories_from_purchases(first: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
+def histories_from_purchases(first: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG, by=()) -> DataFrame:
     """One row per customer: ordered history, level, serving prefix and its text.
 
     Products are collected as (ordinal, product) pairs so that null products
@@ -155,7 +156,7 @@ def histories_from_purchases(first: DataFrame, config: RecommenderConfig = DEFAU
     """
     slots = (
         first.withColumn("product", alias_product("product", config.product_aliases))
-        .groupBy("customer_id")
+        .groupBy(*by, "customer_id")
         .agg(F.sort_array(F.collect_list(F.struct("ordinal", "product"))).alias("_slots"))
     )
     history = F.transform("_slots", lambda s: s["product"])
@@ -164,13 +165,13 @@ def histories_from_purchases(first: DataFrame, config: RecommenderConfig = DEFAU
         .withColumn("level", (F.size("history") + 1).cast("int"))
         .withColumn("prefix", F.array_compact(F.slice("history", 1, config.serving_prefix)))
         .withColumn("prefix_key", F.array_join("prefix", ""))
-        .select("customer_id", "history", "level", "prefix", "prefix_key")
+        .select(*by, "customer_id", "history", "level", "prefix", "prefix_key")
     )
 
 
-def build_histories(clean: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
+def build_histories(clean: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG, by=()) -> DataFrame:
     """Histories of up to ``history_slots`` earliest purchases per customer."""
-    return histories_from_purchases(first_purchases(clean, config.history_slots), config)
+    return histories_from_purchases(first_purchases(clean, config.history_slots, by), config, by)
 
 
 def history_wide(histories: DataFrame, slots: int = DEFAULT_CONFIG.history_slots) -> DataFrame:
