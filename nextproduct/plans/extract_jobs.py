@@ -16,6 +16,7 @@ KEY = ["source_file", "line_no"]
 
 
 def subscription_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract rows table."""
     return read_table(spark, tables_dir, "subscription_rows")
 
 
@@ -30,14 +31,17 @@ def clean_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extract line with its status class, 'ativo' or 'inativo'."""
     return C.normalize_status(_lines(spark, tables_dir, "status"))
 
 
 def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extract line with its price text read as a number (null when not a plain number)."""
     return C.parse_prices(_lines(spark, tables_dir, "monthly_price"))
 
 
 def active_paying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract lines that are active and pay a price above zero."""
     rows = _lines(spark, tables_dir, "customer_id", "subscription_id", "product", "status", "monthly_price")
     return C.active_paying(C.parse_prices(rows)).select(
         *KEY, "customer_id", "subscription_id", "product", "price"
@@ -45,29 +49,35 @@ def active_paying(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extract line with its five date texts as timestamps (null when not a real day)."""
     return C.parse_dates(_lines(spark, tables_dir, *DATE_COLUMNS))
 
 
 def keep_last_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position of the last line of every subscription, null ids forming one group."""
     rows = subscription_rows(spark, tables_dir).select("subscription_id", *KEY)
     return C.keep_last(rows, ("subscription_id",))
 
 
 def exclude_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract lines whose product is not a retired one (null products kept)."""
     return C.exclude_products(_lines(spark, tables_dir, "product"))
 
 
 def alias_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extract line with the known product spelling variant rewritten."""
     return C.alias_products(_lines(spark, tables_dir, "product"))
 
 
 def skip_long_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract lines that had no field beyond the header."""
     return C.skip_long_rows(_lines(spark, tables_dir, "subscription_id", "spare_field")).select(
         *KEY, "subscription_id"
     )
 
 
 def month_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar months from install to deactivation, for lines where both dates parse."""
     rows = C.parse_dates(_lines(spark, tables_dir, "installed_at", "deactivated_at"), ("installed_at", "deactivated_at"))
     return rows.where(F.col("installed_at").isNotNull() & F.col("deactivated_at").isNotNull()).select(
         *KEY, months_between_calendar("deactivated_at", "installed_at").alias("months")

@@ -14,38 +14,47 @@ from nextproduct.sources.tables import read_table
 
 
 def histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer histories built from the cleaned extract."""
     return S.build_histories(clean_subscriptions(spark, tables_dir), DEFAULT_CONFIG)
 
 
 def number_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned purchase with its zero-based position in its customer's date order."""
     return S.number_purchases(clean_subscriptions(spark, tables_dir))
 
 
 def first_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's earliest 11 purchases."""
     return S.first_purchases(clean_subscriptions(spark, tables_dir), DEFAULT_CONFIG.history_slots)
 
 
 def as_of_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest install date among kept purchases."""
     return S.as_of_date(first_purchases(spark, tables_dir))
 
 
 def history_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's next-purchase level: kept purchases plus one."""
     return S.history_level(first_purchases(spark, tables_dir))
 
 
 def build_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's history, level, serving prefix and prefix text."""
     return histories(spark, tables_dir)
 
 
 def history_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's history as eleven numbered slots."""
     return S.history_wide(histories(spark, tables_dir), DEFAULT_CONFIG.history_slots)
 
 
 def pad_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide history with empty slots filled with the end marker 'fim'."""
     return S.pad_history(history_wide(spark, tables_dir), DEFAULT_CONFIG.end_marker)
 
 
 def serving_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's serving prefix and its text."""
     return S.serving_key(histories(spark, tables_dir))
 
 

@@ -11,6 +11,7 @@ from nextproduct.sources.tables import read_table
 
 
 def extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw extract lines table."""
     return read_table(spark, tables_dir, "extract_lines")
 
 
@@ -24,6 +25,7 @@ def ingest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract lines the reader skips, with the reason and their field count."""
     _, rejects = parse_extract_lines(extract_lines(spark, tables_dir))
     return rejects
 

@@ -12,16 +12,18 @@ from nextproduct.operators import serving as V
 from nextproduct.plans.extract_jobs import clean_subscriptions
 from nextproduct.plans.history_jobs import histories, pad_history
 from nextproduct.session import materialize, work_dir
-from nextproduct.sources.export import dated_name, export_recommendations
+from nextproduct.sources.export import dated_name, export_recommendations, read_export
 from nextproduct.sources.matrix_store import save_matrix
 from nextproduct.sources.tables import read_table
 
 
 def stored_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored recommendation matrix table."""
     return read_table(spark, tables_dir, "stored_matrix")
 
 
 def dated_path(spark: SparkSession, tables_dir: str, stem: str = "recommendations") -> DataFrame:
+    """The export name after the latest kept install date."""
     first = S.first_purchases(clean_subscriptions(spark, tables_dir), DEFAULT_CONFIG.history_slots)
     return dated_name(S.as_of_date(first), stem)
 
@@ -49,26 +51,38 @@ def score_subscriptions(
 
 
 def clean_subscriptions_from(rows: DataFrame, config: RecommenderConfig) -> DataFrame:
+    """Cleaned subscriptions from extract rows."""
     from nextproduct.operators.cleaning import clean_subscriptions as clean
 
     return clean(rows, config)
 
 
 def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serve customers from the stored matrix, export CSV, return (customer, rank, product)."""
     rows = read_table(spark, tables_dir, "subscription_rows")
     served, _ = score_subscriptions(rows, stored_matrix(spark, tables_dir), work_dir(spark, "score_customers"))
     return served
 
 
+def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scoring run's CSV export folder read back, one row per served customer."""
+    rows = read_table(spark, tables_dir, "subscription_rows")
+    _, path = score_subscriptions(rows, stored_matrix(spark, tables_dir), work_dir(spark, "recommendation_export"))
+    return read_export(spark, path)
+
+
 def recommend_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per served customer with the matched stored recommendations."""
     return V.recommend_wide(histories(spark, tables_dir), stored_matrix(spark, tables_dir))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns of the served export table."""
     return V.table_shape(V.recommend(histories(spark, tables_dir), stored_matrix(spark, tables_dir)))
 
 
 def serving_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per level: customers and those the stored matrix can serve."""
     return V.serving_coverage(histories(spark, tables_dir), stored_matrix(spark, tables_dir))
 
 

@@ -13,40 +13,49 @@ from nextproduct.sources.matrix_store import load_matrix, save_matrix
 
 
 def _counts(spark, tables_dir) -> DataFrame:
+    """Transition counts of the histories."""
     return R.transition_counts(R.transition_key(histories(spark, tables_dir), DEFAULT_CONFIG))
 
 
 def transition_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's (prefix, next product) split at each level."""
     return R.transition_key(histories(spark, tables_dir), DEFAULT_CONFIG).select(
         "customer_id", "level", "prefix", "prefix_key", "next_product"
     )
 
 
 def transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per level, prefix and next product."""
     return _counts(spark, tables_dir)
 
 
 def path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per opening path of each length 2 to 11."""
     return R.path_counts(histories(spark, tables_dir), DEFAULT_CONFIG)
 
 
 def product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per level and next product: P, with the level total T."""
     return R.product_popularity(_counts(spark, tables_dir))
 
 
 def transition_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share within the key and share among all other keys, per transition."""
     return R.transition_shares(_counts(spark, tables_dir))
 
 
 def transition_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lift of transitions whose product also follows other keys."""
     return R.transition_lift(R.transition_shares(_counts(spark, tables_dir)))
 
 
 def ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full tiered ranking of every key, one row per key."""
     return R.rank_transitions(_counts(spark, tables_dir))
 
 
 def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The popularity backfill (tier 3) of every key with its rank."""
     return R.backfill(ranked(spark, tables_dir))
 
 
@@ -72,10 +81,12 @@ def train_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trained matrix in stored form: prefix, level, ranked products."""
     return R.matrix_wide(ranked(spark, tables_dir))
 
 
 def matrix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per level: keys, products, transitions, total and ranked rows per tier."""
     counts = _counts(spark, tables_dir)
     return R.matrix_summary(counts, R.explode_ranked(R.rank_transitions(counts)))
 

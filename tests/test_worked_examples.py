@@ -212,3 +212,15 @@ def test_label_columns_pivot(spark):
     wide = X.purchase_label_columns(labels, ["A", "B", "C"])
     assert wide.columns == ["customer_id", "bought_A", "bought_B", "bought_C"]
     assert sorted(tuple(r) for r in wide.collect()) == [(1, 2, 0, 0), (2, 0, 1, 0)]
+
+
+def test_export_round_trip(spark, small_dir):
+    from nextproduct.plans import serving_jobs
+
+    exported = serving_jobs.recommendation_export(spark, small_dir)
+    recs = [c for c in exported.columns if c.startswith("rec_")]
+    assert exported.columns == recs + ["prefix_key", "customer_id"]
+    assert recs == [f"rec_{i}" for i in range(1, len(recs) + 1)]
+    got = {r["customer_id"]: ([r[c] for c in recs if r[c] is not None], r["prefix_key"]) for r in exported.collect()}
+    want = {r["customer_id"]: (r["recommendations"], r["prefix_key"]) for r in serving_jobs.recommend_wide(spark, small_dir).collect()}
+    assert got == want and len(recs) == max(len(v[0]) for v in want.values())
