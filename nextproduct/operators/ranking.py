@@ -29,7 +29,7 @@ first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
@@ -92,8 +92,6 @@ def _dec(c: Column) -> Column:
 
 def transition_shares(counts: DataFrame) -> DataFrame:
     """Share within the key and share among all other keys of the level."""
-    from pyspark.sql import Window
-
     popularity = product_popularity(counts)
     w = Window.partitionBy("level", "prefix")
     scored = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextproduct.config import DEFAULT_CONFIG
@@ -69,8 +69,6 @@ def prefix_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("customers", F.lit(0).cast("bigint")).alias("customers"),
         F.coalesce("in_matrix", F.lit(False)).alias("in_matrix"),
     ).withColumn("prefix_key", join_key("prefix"))
-    from pyspark.sql import Window
-
     shared = F.count(F.lit(1)).over(Window.partitionBy("prefix_key"))
     return prefixes.withColumn("_shared", shared).where(F.col("_shared") >= 2).select(
         "prefix_key", "prefix", "customers", "in_matrix"

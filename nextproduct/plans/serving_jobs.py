@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.operators import ranking as R
+from nextproduct.operators.cleaning import clean_subscriptions as clean_rows
 from nextproduct.operators import sequences as S
 from nextproduct.operators import serving as V
 from nextproduct.plans.extract_jobs import clean_subscriptions
 from nextproduct.plans.history_jobs import histories, pad_history
 from nextproduct.session import materialize, work_dir
 from nextproduct.sources.export import dated_name, export_recommendations, read_export
-from nextproduct.sources.matrix_store import save_matrix
+from nextproduct.sources.matrix_store import save_matrix, write_ranked
 from nextproduct.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ def score_subscriptions(
     Returns the served rows and the export folder, named after the latest
     kept install date.
     """
-    first = S.first_purchases(clean_subscriptions_from(rows, config), config.history_slots)
+    first = S.first_purchases(clean_rows(rows, config), config.history_slots)
     first = materialize(first)
     hist = S.histories_from_purchases(first, config)
     wide = V.recommend_wide(hist, matrix)
@@ -50,13 +51,6 @@ def score_subscriptions(
     return served, export_path
 
 
-def clean_subscriptions_from(rows: DataFrame, config: RecommenderConfig) -> DataFrame:
-    """Cleaned subscriptions from extract rows."""
-    from nextproduct.operators.cleaning import clean_subscriptions as clean
-
-    return clean(rows, config)
-
-
 def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve customers from the stored matrix, export CSV, return (customer, rank, product)."""
     rows = read_table(spark, tables_dir, "subscription_rows")
@@ -93,7 +87,7 @@ def train_and_serve(hist: DataFrame, out_root: str, config: RecommenderConfig =
     """
     spark = hist.sparkSession
     hist = materialize(hist)
-    trained = R.train_ranked(hist, config)
+    trained = write_ranked(R.train_ranked(hist, config), f"{out_root}/ranked")
     save_matrix(R.matrix_wide(trained), f"{out_root}/matrix")
     served_path = f"{out_root}/served"
     V.serve_ranked(hist, trained).write.mode("overwrite").parquet(served_path)

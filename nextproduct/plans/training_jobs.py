@@ -9,7 +9,7 @@ from nextproduct.config import DEFAULT_CONFIG
 from nextproduct.operators import ranking as R
 from nextproduct.plans.history_jobs import histories
 from nextproduct.session import work_dir
-from nextproduct.sources.matrix_store import load_matrix, save_matrix
+from nextproduct.sources.matrix_store import load_matrix, save_matrix, write_ranked
 
 
 def _counts(spark, tables_dir) -> DataFrame:
@@ -74,9 +74,14 @@ def rank_next_products(spark: SparkSession, tables_dir: str, level: int = 2, pre
 
 
 def train_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train all levels, write the stored-form matrix table, return the long form."""
-    trained = ranked(spark, tables_dir)
-    save_matrix(R.matrix_wide(trained), f"{work_dir(spark, 'train_matrix')}/matrix")
+    """Train all levels, write the stored-form matrix table, return the long form.
+
+    The ranking is written once; the matrix table and the returned rows are
+    both read from that copy.
+    """
+    root = work_dir(spark, "train_matrix")
+    trained = write_ranked(ranked(spark, tables_dir), f"{root}/ranked")
+    save_matrix(R.matrix_wide(trained), f"{root}/matrix")
     return R.explode_ranked(trained).drop("p")
 
 
