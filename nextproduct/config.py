@@ -1,7 +1,8 @@
 """Business constants of the recommender, kept in one frozen object.
 
-The defaults are the values the original subscription notebook used. Text
-values are stored in Unicode NFC, the form the extracts are written in.
+The defaults are the rules of the subscription business the recommender
+serves. Text values are stored in Unicode NFC, the form the extracts are
+written in.
 """
 
 from __future__ import annotations
