@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.functions.bands import band_of
-from nextproduct.functions.calendar import billing_months, month_diff, month_start, shift_months
+from nextproduct.functions.calendar import billing_months, month_start, shift_months
 from nextproduct.functions.text import alias_product
 
 # Distinct label products gathered on the driver to name the label keys.
@@ -125,9 +125,11 @@ def bands_by_group(df: DataFrame, group: str, column: str, percentiles, out: str
     return df.join(cuts, group, "left").withColumn(out, band_of(column, F.coalesce("_cuts", F.array().cast("array<double>")))).drop("_cuts")
 
 
-def tenure_months(clean: DataFrame, as_of) -> DataFrame:
-    """Calendar months from install to the as-of date, days ignored."""
-    return clean.select(
-        "subscription_id", "customer_id",
-        month_diff(F.lit(as_of).cast("timestamp_ntz"), "installed_at").alias("tenure"),
-    )
+def tenure_months(clean: DataFrame, as_of_year: int | None, as_of_month: int | None) -> DataFrame:
+    """Calendar months from install to the as-of month, days ignored; null without an as-of date."""
+    if as_of_year is None:
+        tenure = F.lit(None).cast("int")
+    else:
+        installed = F.year("installed_at") * 12 + F.month("installed_at")
+        tenure = (F.lit(as_of_year * 12 + as_of_month) - installed).cast("int")
+    return clean.select("subscription_id", "customer_id", tenure.alias("tenure"))

@@ -85,8 +85,9 @@ def price_bands_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tenure_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned subscription's age in calendar months at the export date."""
     clean = materialize(clean_subscriptions(spark, tables_dir))
-    as_of = S.as_of_date(S.first_purchases(clean, DEFAULT_CONFIG.history_slots)).first()[0]
-    return X.tenure_months(clean, as_of)
+    as_of = S.as_of_date(S.first_purchases(clean, DEFAULT_CONFIG.history_slots))
+    year, month = as_of.select(F.year("as_of_date"), F.month("as_of_date")).first()
+    return X.tenure_months(clean, year, month)
 
 
 def percentile_curve_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
