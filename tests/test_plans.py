@@ -39,3 +39,35 @@ def test_serving_plan_has_no_cartesian_product(spark, small_dir):
     for df in (serving_jobs.recommend_wide(spark, small_dir), training_jobs.ranked(spark, small_dir)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_no_window_runs_in_a_single_partition(spark, small_dir):
+    for job in (extract_jobs.clean_subscriptions, history_jobs.build_histories, training_jobs.transition_shares,
+                serving_jobs.recommend_wide, history_jobs.prefix_key_collisions):
+        assert "SinglePartition" not in _plan(job(spark, small_dir))
+
+
+def _jobs_run(spark, action) -> int:
+    sc = spark.sparkContext
+    group = f"count-{id(action)}"
+    sc.setJobGroup(group, "count jobs")
+    try:
+        action()
+        return len(sc.statusTracker().getJobIdsForGroup(group))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_training_job_count_does_not_grow_with_keys(spark, small_dir):
+    import os
+
+    bigger = os.path.join(os.path.dirname(small_dir), "sf0.01")
+    counts = []
+    for tables in (small_dir, bigger):
+        keys = training_jobs.ranked(spark, tables).count()
+        counts.append((keys, _jobs_run(spark, lambda t=tables: training_jobs.ranked(spark, t).write.format("noop").mode("overwrite").save())))
+    (small_keys, small_jobs), (big_keys, big_jobs) = counts
+    assert big_keys > 2 * small_keys
+    # A handful of jobs whatever the number of keys, never one per key;
+    # adaptive execution may add a stage job or two.
+    assert big_jobs <= small_jobs + 5 and big_jobs < 40
