@@ -38,8 +38,9 @@ def parse_prices(df: DataFrame, column: str = "monthly_price", out: str = "price
 
 
 def active_paying(df: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG, price: str = "price") -> DataFrame:
-    """Keep rows with an active status and a finite price above zero."""
-    return df.where(T.is_active_status("status", config.active_statuses) & T.is_paying(price))
+    """Keep rows with an active status and a price above zero (NaN is not above zero)."""
+    p = F.col(price)
+    return df.where(T.is_active_status("status", config.active_statuses) & (p > 0) & ~F.isnan(p))
 
 
 def parse_dates(df: DataFrame, columns=DATE_COLUMNS, fmt: str = DEFAULT_CONFIG.date_format) -> DataFrame:
