@@ -159,6 +159,8 @@ def rank_transitions(counts: DataFrame, checkpoint: bool = True, by=()) -> DataF
     def score(x):
         n, p = x["n"], x["p"]
         tier1 = _dec(n) * _dec(big_t) >= _dec(p) * _dec(big_n)
+        # lift as one division of two exact integers: equal lifts give equal
+        # doubles, so ties fall through to n and the product name.
         ratio = (_dec(n) * _dec(big_t - big_n)).cast("double") / (_dec(big_n) * _dec(p - n)).cast("double")
         share = n.cast("double") * 100 / big_n
         rest = (p - n).cast("double") * 100 / (big_t - big_n)

@@ -12,18 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextproduct.operators.cleaning import SOURCE_ORDER, keep_last
+from nextproduct.sources.paths import child_names, exists
 from nextproduct.sources.extract import REJECT_SCHEMA, STAGING_SCHEMA, parse_extract_lines
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def done_files(spark: SparkSession, done_path: str) -> set[str]:
-    if not _path_exists(spark, done_path):
+    if not exists(spark, done_path):
         return set()
     return {r["source_file"] for r in spark.read.parquet(done_path).select("source_file").distinct().collect()}
 
@@ -88,12 +82,7 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def _next_version(spark: SparkSession, current_root: str) -> int:
-    if not _path_exists(spark, current_root):
-        return 0
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(current_root)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    names = child_names(spark, current_root)
     versions = [int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()]
     return max(versions) + 1 if versions else 0
 
