@@ -199,14 +199,13 @@ def rank_transitions(counts: DataFrame, checkpoint: bool = True, by=()) -> DataF
     ranked = (
         keyed.withColumn("_tier12", tier12)
         .withColumn("_seen_n", seen_n)
-        .withColumn("_ranked_products", F.transform("_tier12", lambda x: x["product"]))
         .withColumn(
-            "_tier3",
-            F.transform(
-                F.filter("by_popularity", lambda y: ~F.array_contains(F.col("_ranked_products"), y["product"])),
-                backfill_entry,
-            ),
+            "_ranked_keys",
+            F.transform("_tier12", lambda x: F.struct((-x["p"]).alias("neg_p"), x["product"].alias("product"))),
         )
+        # Level products minus the ranked ones, in popularity order; a hash
+        # set difference, so the cost is linear in the catalogue size.
+        .withColumn("_tier3", F.transform(F.array_except("by_popularity", "_ranked_keys"), backfill_entry))
         .select(*by, "level", "prefix", F.concat("_tier12", "_tier3").alias("ranked"))
     )
     return ranked
