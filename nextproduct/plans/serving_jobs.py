@@ -45,10 +45,7 @@ def score_subscriptions(
     name = dated_name(S.as_of_date(first), stem).first()[0] or stem
     export_path = f"{out_root}/{name}"
     export_recommendations(wide, export_path)
-    served = wide.select(
-        "customer_id", "prefix_key", F.posexplode("recommendations").alias("pos", "product")
-    ).select("customer_id", "prefix_key", (F.col("pos") + 1).cast("int").alias("rank"), "product")
-    return served, export_path
+    return V.explode_recommendations(wide), export_path
 
 
 def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
