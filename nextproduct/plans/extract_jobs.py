@@ -20,9 +20,19 @@ def subscription_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "subscription_rows")
 
 
+def _columns(spark, tables_dir, *columns) -> DataFrame:
+    """Extract rows with the given columns; copies of a line still repeat."""
+    return subscription_rows(spark, tables_dir).select(*KEY, *columns)
+
+
 def _lines(spark, tables_dir, *columns) -> DataFrame:
-    """Extract rows with the given columns, each line once."""
-    return C.distinct_lines(subscription_rows(spark, tables_dir).select(*KEY, *columns))
+    """Extract rows with the given columns, each line once.
+
+    Jobs that filter lines deduplicate after the filter instead: copies of a
+    line are identical, so the result is the same and only kept lines are
+    shuffled.
+    """
+    return C.distinct_lines(_columns(spark, tables_dir, *columns))
 
 
 def clean_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,10 +52,9 @@ def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def active_paying(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract lines that are active and pay a price above zero."""
-    rows = _lines(spark, tables_dir, "customer_id", "subscription_id", "product", "status", "monthly_price")
-    return C.active_paying(C.parse_prices(rows)).select(
-        *KEY, "customer_id", "subscription_id", "product", "price"
-    )
+    rows = _columns(spark, tables_dir, "customer_id", "subscription_id", "product", "status", "monthly_price")
+    kept = C.active_paying(C.parse_prices(rows)).select(*KEY, "customer_id", "subscription_id", "product", "price")
+    return C.distinct_lines(kept)
 
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +70,7 @@ def keep_last_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exclude_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract lines whose product is not a retired one (null products kept)."""
-    return C.exclude_products(_lines(spark, tables_dir, "product"))
+    return C.distinct_lines(C.exclude_products(_columns(spark, tables_dir, "product")))
 
 
 def alias_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,17 +80,15 @@ def alias_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skip_long_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract lines that had no field beyond the header."""
-    return C.skip_long_rows(_lines(spark, tables_dir, "subscription_id", "spare_field")).select(
-        *KEY, "subscription_id"
-    )
+    kept = C.skip_long_rows(_columns(spark, tables_dir, "subscription_id", "spare_field"))
+    return C.distinct_lines(kept.select(*KEY, "subscription_id"))
 
 
 def month_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar months from install to deactivation, for lines where both dates parse."""
-    rows = C.parse_dates(_lines(spark, tables_dir, "installed_at", "deactivated_at"), ("installed_at", "deactivated_at"))
-    return rows.where(F.col("installed_at").isNotNull() & F.col("deactivated_at").isNotNull()).select(
-        *KEY, months_between_calendar("deactivated_at", "installed_at").alias("months")
-    )
+    rows = C.parse_dates(_columns(spark, tables_dir, "installed_at", "deactivated_at"), ("installed_at", "deactivated_at"))
+    kept = rows.where(F.col("installed_at").isNotNull() & F.col("deactivated_at").isNotNull())
+    return C.distinct_lines(kept.select(*KEY, months_between_calendar("deactivated_at", "installed_at").alias("months")))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, tolerance_days: int = 7) -> DataFrame:
@@ -89,13 +96,14 @@ def late_arrivals(spark: SparkSession, tables_dir: str, tolerance_days: int = 7)
 
     The first extraction day is the initial full load, so it is never late.
     """
-    rows = _lines(spark, tables_dir, "subscription_id", "installed_at", "extracted_at")
+    rows = _columns(spark, tables_dir, "subscription_id", "installed_at", "extracted_at")
     first_day = subscription_rows(spark, tables_dir).agg(F.min(F.to_date("extracted_at"))).first()[0]
     day = F.to_date(parse_date("installed_at"))
     days_late = F.datediff(F.to_date("extracted_at"), day)
-    return rows.where(
+    late = rows.where(
         (F.to_date("extracted_at") > F.lit(first_day)) & day.isNotNull() & (days_late > tolerance_days)
     ).select(*KEY, "subscription_id", "installed_at", "extracted_at", days_late.cast("int").alias("days_late"))
+    return C.distinct_lines(late)
 
 
 QUALITY_ISSUES = (
