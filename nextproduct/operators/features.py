@@ -78,14 +78,20 @@ def purchase_label_columns(labels: DataFrame, products: list[str], prefix: str =
     """Purchase labels pivoted to one ``<prefix><product>`` count column per product.
 
     The pivot values are passed in, so the columns do not depend on the data;
-    missing cells are 0.
+    missing cells are 0. Spark resolves column names without regard to case,
+    so products that differ only in case cannot each get a column; use
+    :func:`purchase_labels_wide` (a map per customer) for such catalogues.
     """
     if len(products) > MAX_LABEL_PRODUCTS:
         raise ValueError(f"{len(products)} label products; pass a shorter product list")
+    names = [f"{prefix}{p}" for p in products]
+    if len({n.lower() for n in names}) < len(names):
+        raise ValueError("label products differ only in case; use purchase_labels_wide")
     wide = labels.groupBy("customer_id").pivot("product", products).agg(F.sum("purchases"))
-    return wide.select(
+    positional = wide.toDF("customer_id", *[f"_p{i}" for i in range(len(products))])
+    return positional.select(
         "customer_id",
-        *[F.coalesce(F.col(f"`{p}`"), F.lit(0).cast("bigint")).alias(f"{prefix}{p}") for p in products],
+        *[F.coalesce(F.col(f"_p{i}"), F.lit(0).cast("bigint")).alias(n) for i, n in enumerate(names)],
     )
 
 

@@ -224,3 +224,11 @@ def test_export_round_trip(spark, small_dir):
     got = {r["customer_id"]: ([r[c] for c in recs if r[c] is not None], r["prefix_key"]) for r in exported.collect()}
     want = {r["customer_id"]: (r["recommendations"], r["prefix_key"]) for r in serving_jobs.recommend_wide(spark, small_dir).collect()}
     assert got == want and len(recs) == max(len(v[0]) for v in want.values())
+
+
+def test_label_columns_refuse_case_collisions(spark):
+    import pytest
+
+    labels = spark.createDataFrame([(1, "Email", 1), (1, "email", 2)], "customer_id bigint, product string, purchases bigint")
+    with pytest.raises(ValueError):
+        X.purchase_label_columns(labels, ["Email", "email"])
