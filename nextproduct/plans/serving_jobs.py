@@ -35,13 +35,15 @@ def score_subscriptions(
 ) -> tuple[DataFrame, str]:
     """The scoring run: clean, build histories, look up, export CSV.
 
-    Returns the served rows and the export folder, named after the latest
-    kept install date.
+    The served lists are written once under ``out_root``; the export and the
+    returned rows both read that copy. Returns the served rows and the export
+    folder, named after the latest kept install date.
     """
     first = S.first_purchases(clean_rows(rows, config), config.history_slots)
     first = materialize(first)
     hist = S.histories_from_purchases(first, config)
-    wide = V.recommend_wide(hist, matrix)
+    V.recommend_wide(hist, matrix).write.mode("overwrite").parquet(f"{out_root}/served")
+    wide = rows.sparkSession.read.parquet(f"{out_root}/served")
     name = dated_name(S.as_of_date(first), stem).first()[0] or stem
     export_path = f"{out_root}/{name}"
     export_recommendations(wide, export_path)
