@@ -10,11 +10,18 @@ count above epsilon x T survives somewhere.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-partition pandas functions below run in Python workers; shipping
+# this module with them means workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("level", T.IntegerType()),
     T.StructField("prefix", T.ArrayType(T.StringType())),

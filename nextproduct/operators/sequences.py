@@ -8,8 +8,11 @@ under which recommendations are looked up.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ def _purchase_window(by=()):
     return Window.partitionBy(*by, "customer_id").orderBy(*purchase_order())
 
 
+# The per-partition pandas functions below run in Python workers; shipping
+# this module with them means workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NUMBERED_SCHEMA = "customer_id bigint, ordinal int, subscription_id string, product string, installed_at timestamp_ntz"
 EDGE_SCHEMA = "part int, first_customer bigint, first_rows bigint, last_customer bigint, last_rows bigint, rows bigint"
 
