@@ -232,3 +232,16 @@ def test_label_columns_refuse_case_collisions(spark):
     labels = spark.createDataFrame([(1, "Email", 1), (1, "email", 2)], "customer_id bigint, product string, purchases bigint")
     with pytest.raises(ValueError):
         X.purchase_label_columns(labels, ["Email", "email"])
+
+
+def test_hot_prefix_join_equals_plain_join(spark):
+    rows = [(i, ["Email"] if i % 2 == 0 else [f"K{i % 5}"], "x") for i in range(400)]
+    customers = spark.createDataFrame(rows, "customer_id bigint, prefix array<string>, prefix_key string")
+    matrix = spark.createDataFrame(
+        [(["Email"], ["A", "B"])] + [([f"K{k}"], ["C"]) for k in range(4)], "prefix array<string>, recommendations array<string>"
+    )
+    assert V.hot_prefixes(customers, 8) == [["Email"]]
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, V.join_on_prefix(customers, matrix, how).select("customer_id", "recommendations").collect()), key=repr)
+        want = sorted(map(tuple, customers.join(matrix, "prefix", how).select("customer_id", "recommendations").collect()), key=repr)
+        assert got == want
