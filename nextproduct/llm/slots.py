@@ -43,9 +43,10 @@ def first_map(n_slots: int, n_shards: int) -> dict[int, int]:
 def rebalance(slot_map: dict[int, int], weights: dict[int, int], n_shards: int) -> dict[int, int]:
     """Edit a slot map until the shards' weights are near equal.
 
-    Shards above the mean give up slots, largest first, as long as they stay
-    above it; the freed slots go, largest first, to the lightest shard. Slots of
-    shards that no longer exist are free from the start.
+    Shards above the mean give up slots, largest first, until they are below
+    it; the freed slots go, largest first, to the lightest shard. Then slots
+    move from the heaviest to the lightest shard while that narrows their gap.
+    Slots of shards that no longer exist are free from the start.
     """
     held: dict[int, list[int]] = {s: [] for s in range(n_shards)}
     free = []
@@ -66,6 +67,18 @@ def rebalance(slot_map: dict[int, int], weights: dict[int, int], n_shards: int)
         w, s = heapq.heappop(heap)
         held[s].append(slot)
         heapq.heappush(heap, (w + weight(slot), s))
+    load = {s: w for w, s in heap}
+    for _ in range(len(slot_map)):
+        top, low = max(load, key=load.get), min(load, key=load.get)
+        gap = load[top] - load[low]
+        fitting = [x for x in held[top] if 0 < weight(x) < gap]
+        if not fitting:
+            break
+        slot = min(fitting, key=lambda x: (abs(2 * weight(x) - gap), x))
+        held[top].remove(slot)
+        held[low].append(slot)
+        load[top] -= weight(slot)
+        load[low] += weight(slot)
     return {slot: s for s, slots in held.items() for slot in slots}
 
 
