@@ -27,7 +27,7 @@ MAX_EPOCHS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that one task settles at a time, and those it may leave open.
 BLOCK_ROWS = 20_000
-LANDING = 12
+LANDING = 18
 
 UNITS = "doc_id bigint, source string, size bigint, extra int, chance double"
 
@@ -88,9 +88,13 @@ def land(chance: np.ndarray, size: np.ndarray, missing: float) -> np.ndarray:
 
 
 def settle(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, last: bool) -> np.ndarray:
-    """Settle documents given by falling size; the smallest stay open unless ``last``."""
-    held = chance[-(LANDING - 2):].copy()
-    now = np.concatenate([fly(chance[: len(chance) - len(held)], size, rng), held])
+    """Settle documents given by falling size; a few of all sizes stay open
+    for the landing, which only happens when this is the ``last`` time."""
+    held = np.unique(np.linspace(len(chance) // 20, len(chance) - 1, LANDING - 2).astype(int))
+    now = chance.copy()
+    now[held] = 0
+    now = fly(now, size, rng)
+    now[held] = chance[held]
     if last:
         open_ = (now > 0) & (now < 1)
         now[open_] = land(now[open_], size[open_], chance @ size - now[~open_] @ size[~open_])
