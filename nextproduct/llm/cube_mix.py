@@ -90,7 +90,7 @@ def land(chance: np.ndarray, size: np.ndarray, missing: float) -> np.ndarray:
 def settle(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, last: bool) -> np.ndarray:
     """Settle documents given by falling size; a few of all sizes stay open
     for the landing, which only happens when this is the ``last`` time."""
-    held = np.unique(np.linspace(len(chance) // 20, len(chance) - 1, LANDING - 2).astype(int))
+    held = np.unique(np.geomspace(2, len(chance) + 1, LANDING - 2).astype(int)) - 2
     now = chance.copy()
     now[held] = 0
     now = fly(now, size, rng)
