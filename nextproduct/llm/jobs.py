@@ -21,6 +21,14 @@ from nextproduct.session import work_dir
 from nextproduct.sources.tables import read_table
 
 N_SHARDS = 16
+# Verdict, host and path of the rules that hold whatever the pages look like.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 #: One document in so many is held out of training.
 HELD_OUT_ONE_IN = 5
 MIN_QUALITY = 0.3
@@ -40,7 +48,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("_doc"), (F.col("quality") == 1).alias("good"))
     number = F.expr("try_cast(regexp_extract(url, '/([0-9]+)[^/0-9]*$', 1) AS bigint)")
-    return judge_urls(pages.withColumn("_doc", number).join(labels, "_doc", "left"))
+    return judge_urls(pages.withColumn("_doc", number).join(labels, "_doc", "left"), URL_RULES)
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ from nextproduct.llm.text_arrays import span_hashes, word_spans
 #: than this many characters.
 MAX_TRAINING_DOCS = 4000
 MAX_TRAINING_CHARS = 30_000
-STEPS = 300
+STEPS = 600
 RATE = 0.05
-DECAY = 1e-3
+DECAY = 1e-4
 
 CLASSES = (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -122,14 +122,15 @@ class LineField:
 def fit_field(features: np.ndarray, n_lines: np.ndarray, labels: np.ndarray, steps: int = STEPS) -> LineField:
     """Maximum likelihood by gradient steps; a text's lines all carry its label.
 
-    Both labels weigh the same, however rare one of them is.
+    Features are brought to one scale for the steps.
     """
     field = LineField(np.zeros(features.shape[1]), np.zeros((2, 2)))
     share = labels.mean() if len(labels) else 1.0
     if not 0 < share < 1:
         field.weights[-1] = 3.0 if share else -3.0
         return field
-    y = np.repeat(labels, n_lines).astype(float)
+    scale = np.where(features.std(0) > 1e-6, features.std(0), 1.0)
+    features, y = features / scale, np.repeat(labels, n_lines).astype(float)
     pairs = np.diag([((n_lines - 1) * (labels == v)).sum() for v in (0, 1)]).astype(float)
     moments = [np.zeros(features.shape[1] + 4), np.zeros(features.shape[1] + 4)]
     for step in range(1, steps + 1):
@@ -140,10 +141,9 @@ def fit_field(features: np.ndarray, n_lines: np.ndarray, labels: np.ndarray, ste
         move = RATE * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         field.weights += move[:-4]
         field.follow += move[-4:].reshape(2, 2)
-    return field
+    return LineField(field.weights / scale, field.follow)
 
 
-@F.pandas_udf("struct<features:binary,n_lines:int>")
 def _packed_features(texts: pd.Series) -> pd.DataFrame:
     features, _, n_lines = line_features(texts.tolist())
     parts = np.split(features.astype("<f4"), np.cumsum(n_lines)[:-1])
@@ -153,7 +153,8 @@ def _packed_features(texts: pd.Series) -> pd.DataFrame:
 def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_chars: int = MAX_TRAINING_CHARS) -> LineField:
     """Fit the field on a bounded sample of documents with a 0/1 ``quality`` label."""
     sample = labelled_sample(docs, labels.select("doc_id", "quality"), max_docs, max_chars)
-    rows = sample.select("doc_id", "quality", _packed_features("text").alias("x")).select("doc_id", "quality", "x.*").collect()
+    packed = F.pandas_udf(_packed_features, "struct<features:binary,n_lines:int>")
+    rows = sample.select("doc_id", "quality", packed("text").alias("x")).select("doc_id", "quality", "x.*").collect()
     rows.sort(key=lambda r: r.doc_id)
     features = np.frombuffer(b"".join(r.features for r in rows), "<f4").reshape(-1, N_FEATURES).astype(float)
     return fit_field(features, np.array([r.n_lines for r in rows], int), np.array([r.quality for r in rows], int))

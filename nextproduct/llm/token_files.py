@@ -126,7 +126,6 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     )
 
 
-@F.pandas_udf("bigint")
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """CRC-32 of the ids as little-endian unsigned 32-bit integers."""
     import zlib
@@ -141,7 +140,7 @@ def token_index(written: DataFrame) -> DataFrame:
     ``n_tokens`` and ``ids_crc32``. Running totals are taken inside each id
     range and shifted by the totals of the ranges before it.
     """
-    sizes = written.select("range_no", "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))
+    sizes = written.select("range_no", "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.pandas_udf(ids_crc32, "bigint")("ids").alias("ids_crc32"))
     totals = written.groupBy("range_no").agg(F.sum(F.size("ids")).alias("n")).collect()  # one row for each range
     offsets, before = [], 0
     for row in sorted(totals, key=lambda r: r.range_no):

@@ -25,15 +25,6 @@ MIN_Z = 3.0
 PRIOR_PAGES = 10.0
 MIN_PURITY = 0.5
 
-RULES = (
-    ("allow", "org", "/"),
-    ("block", "example.org", "/es/"),
-    ("allow", "example.org", "/en/1"),
-    ("allow", "com", "/fr/"),
-    ("block", "com", "/de/"),
-)
-
-
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -93,11 +84,11 @@ def with_template(pages: DataFrame, depth: int = DEPTH, min_share: float = MIN_S
     return pages.drop("_parts")
 
 
-def judge_urls(pages: DataFrame, rules=RULES, min_purity: float = MIN_PURITY, prior_pages: float = PRIOR_PAGES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules, min_purity: float = MIN_PURITY, prior_pages: float = PRIOR_PAGES) -> DataFrame:
     """Verdict on every page's URL.
 
     ``pages`` needs ``page_id``, ``url`` and ``good``, a boolean label that may
-    be null for any page. Returns ``page_id``, ``host``, ``path``, ``rule`` (the
+    be null for any page; ``rules`` holds (verdict, host, path) triples. Returns ``page_id``, ``host``, ``path``, ``rule`` (the
     longest rule that fits, else null), ``verdict`` (``allow`` or ``block``),
     ``template`` and ``purity``. A null URL or one without ``://`` has an empty
     host and path and shares the template of all such pages. Without any
