@@ -73,7 +73,7 @@ def test_chunked_encoding_equals_whole_texts():
     encoder = token_files.ChunkEncoder(TOKENIZER, remembered=5)
     texts = [t or "" for t in ODD_TEXTS] + [
         "plain words, it's fine", "two  spaces", "line\n next", "trail ", " lead", "a \n b", "x\u00a0y z", "don't 've 12 3a <|endoftext|> end",
-        "tab\t x", "a\u2003 b", "ends\n", "1,000 .5 ... !?", "Ġ odd Ġb", "a\nb c\n\nd e",
+        "tab\t x", "a\u2003 b", "ends\n", "1,000 .5 ... !?", "Ġ odd Ġb", "a\nb c\n\nd e", "x a.\nB,c d-e f_g 1a2 h$$$ |1| i!\n2 é.ß\nñ n't ʼn z",
     ]
     for _ in range(2):
         assert encoder.encode(texts) == [encoder.whole(t) for t in texts]
