@@ -22,9 +22,9 @@ lift >= 1 exactly when n T >= P N.
 
 Transition counts are aggregated with a map-side partial aggregate, so hot
 keys are pre-combined before the shuffle. Everything after that works on the
-much smaller counts table: one shuffle groups it by key, and the per-level
-totals (levels x catalogue) join back as a broadcast whose size is measured
-first.
+much smaller counts table: product totals join the counts before one shuffle
+groups them by key, and the catalogue of each level joins the keys in as many
+copies as there are tasks.
 """
 
 from __future__ import annotations
@@ -36,8 +36,9 @@ from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.functions.text import join_key
 from nextproduct.session import materialize
 
-# Broadcast the per-level product totals only below this many (level, product) rows.
-LEVEL_TOTALS_BROADCAST_ROWS = 2_000_000
+
+# No count of customers is larger.
+LARGEST_COUNT = 10**18
 
 
 def transition_key(histories: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG, by=()) -> DataFrame:
@@ -114,30 +115,39 @@ def transition_lift(shares: DataFrame) -> DataFrame:
     )
 
 
-def _level_totals(counts: DataFrame, by=()) -> DataFrame:
-    """Per level: T, the products by popularity, and each product's P."""
-    p = counts.groupBy(*by, "level", "next_product").agg(F.sum("n").alias("p"))
-    return p.groupBy(*by, "level").agg(
-        F.sum("p").alias("t"),
-        F.sort_array(
-            F.collect_list(F.struct((-F.col("p")).alias("neg_p"), F.col("next_product").alias("product")))
-        ).alias("by_popularity"),
-        F.map_from_entries(F.collect_list(F.struct("next_product", "p"))).alias("p_of"),
-    )
+def _catalogue_entry(p, product) -> Column:
+    """A product and its P as one text; texts compare fast in set operations.
+
+    P is turned round, so that texts sort by falling P and then by product.
+    """
+    return F.concat(F.lpad((F.lit(LARGEST_COUNT) - p).cast("string"), 19, "0"), product)
+
+
+def _attach_catalogue(keyed: DataFrame, popularity: DataFrame, by=()) -> DataFrame:
+    """Add T and the level's products by popularity to every key.
+
+    There are few levels, so each level's row is copied and its keys are dealt
+    over the copies.
+    """
+    copies = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = popularity.groupBy(*by, "level").agg(
+        F.sum("p").alias("t"), F.sort_array(F.collect_list(_catalogue_entry(F.col("p"), F.col("next_product")))).alias("catalogue")
+    ).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    dealt = keyed.withColumn("_copy", F.pmod(F.xxhash64("prefix"), F.lit(copies)).cast("int"))
+    return dealt.join(levels, [*by, "level", "_copy"]).drop("_copy")
 
 
-def _attach_level_totals(keyed: DataFrame, totals: DataFrame, by=()) -> DataFrame:
-    """Join per-level totals to every key, as a broadcast when measured small.
+def _before(x: Column, y: Column) -> Column:
+    """Order of two observed products of a key: tier, lift or share, n, name.
 
-    The totals table has one row per level whose array spans the level's
-    catalogue, so its size is counted before it is broadcast. Beyond the
-    limit the join is left to the planner, where adaptive execution splits
-    the oversized level partitions.
+    Within a key lifts order as n / (p - n) does; the fractions are compared
+    by cross-multiplication, so equal lifts are equal at any size.
     """
-    catalogue_rows = totals.select(F.sum(F.size("by_popularity"))).first()[0] or 0
-    if catalogue_rows <= LEVEL_TOTALS_BROADCAST_ROWS:
-        totals = F.broadcast(totals)
-    return keyed.join(totals, [*by, "level"])
+    one, other = _dec(x["n"]) * _dec(y["p"] - y["n"]), _dec(y["n"]) * _dec(x["p"] - x["n"])
+    by_lift = F.when(x["tier"] == 2, 0).when(one > other, -1).when(one < other, 1).otherwise(0)
+    by_n = F.when(x["n"] > y["n"], -1).when(x["n"] < y["n"], 1).otherwise(0)
+    by_name = F.when(x["product"] < y["product"], -1).when(x["product"] > y["product"], 1).otherwise(0)
+    return F.when(x["tier"] != y["tier"], x["tier"] - y["tier"]).when(by_lift != 0, by_lift).when(by_n != 0, by_n).otherwise(by_name)
 
 
 def rank_transitions(counts: DataFrame, checkpoint: bool = True, by=()) -> DataFrame:
@@ -148,67 +158,53 @@ def rank_transitions(counts: DataFrame, checkpoint: bool = True, by=()) -> DataF
     """
     if checkpoint:
         counts = materialize(counts)
-    keyed = counts.groupBy(*by, "level", "prefix").agg(
-        F.collect_list(F.struct(F.col("next_product").alias("product"), "n")).alias("seen"),
+    popularity = counts.groupBy(*by, "level", "next_product").agg(F.sum("n").alias("p"))
+    keyed = counts.join(popularity, [*by, "level", "next_product"]).groupBy(*by, "level", "prefix").agg(
+        F.collect_list(F.struct(F.col("next_product").alias("product"), "n", "p")).alias("seen"),
         F.sum("n").alias("n_prefix"),
     )
-    keyed = _attach_level_totals(keyed, _level_totals(counts, by), by)
+    keyed = _attach_catalogue(keyed, popularity, by)
 
     big_n, big_t = F.col("n_prefix"), F.col("t")
 
-    def score(x):
-        n, p = x["n"], x["p"]
-        tier1 = _dec(n) * _dec(big_t) >= _dec(p) * _dec(big_n)
-        # lift as one division of two exact integers: equal lifts give equal
-        # doubles, so ties fall through to n and the product name.
-        ratio = (_dec(n) * _dec(big_t - big_n)).cast("double") / (_dec(big_n) * _dec(p - n)).cast("double")
-        share = n.cast("double") * 100 / big_n
-        rest = (p - n).cast("double") * 100 / (big_t - big_n)
+    def tiered(x):
+        tier1 = _dec(x["n"]) * _dec(big_t) >= _dec(x["p"]) * _dec(big_n)
+        return F.struct(F.when(tier1, 1).otherwise(2).alias("tier"), x["product"].alias("product"), x["n"].alias("n"), x["p"].alias("p"))
+
+    def scored(x):
+        share = x["n"].cast("double") * 100 / big_n
+        rest = (x["p"] - x["n"]).cast("double") * 100 / (big_t - big_n)
         return F.struct(
-            F.when(tier1, 1).otherwise(2).alias("tier"),
-            F.when(tier1, -ratio).otherwise(-n.cast("double")).alias("k1"),
-            F.when(tier1, -n).otherwise(F.lit(0).cast("bigint")).alias("k2"),
-            x["product"].alias("product"),
-            n.alias("n"),
-            p.alias("p"),
-            share.alias("share"),
-            rest.alias("rest_share"),
-            (share / rest).alias("lift"),
+            x["tier"].alias("tier"), x["product"].alias("product"), x["n"].alias("n"), x["p"].alias("p"),
+            share.alias("share"), rest.alias("rest_share"), (share / rest).alias("lift"),
         )
 
-    with_p = F.transform(
-        "seen", lambda x: F.struct(x["product"].alias("product"), x["n"].alias("n"), F.col("p_of")[x["product"]].alias("p"))
-    )
-    lifted = F.filter(with_p, lambda x: x["n"] < x["p"])
-    tier12 = F.sort_array(F.transform(lifted, score))
-    seen_n = F.map_from_entries(F.transform("seen", lambda x: F.struct(x["product"], x["n"])))
+    none = F.lit(None).cast("double")
 
-    def backfill_entry(y):
+    def filled(product, n, p):
         return F.struct(
-            F.lit(3).alias("tier"),
-            F.lit(0.0).alias("k1"),
-            F.lit(0).cast("bigint").alias("k2"),
-            y["product"].alias("product"),
-            F.coalesce(F.col("_seen_n")[y["product"]], F.lit(0).cast("bigint")).alias("n"),
-            (-y["neg_p"]).alias("p"),
-            F.lit(None).cast("double").alias("share"),
-            F.lit(None).cast("double").alias("rest_share"),
-            F.lit(None).cast("double").alias("lift"),
+            F.lit(3).alias("tier"), product.alias("product"), n.alias("n"), p.alias("p"),
+            none.alias("share"), none.alias("rest_share"), none.alias("lift"),
         )
 
-    ranked = (
-        keyed.withColumn("_tier12", tier12)
-        .withColumn("_seen_n", seen_n)
-        .withColumn(
-            "_ranked_keys",
-            F.transform("_tier12", lambda x: F.struct((-x["p"]).alias("neg_p"), x["product"].alias("product"))),
-        )
-        # Level products minus the ranked ones, in popularity order; a hash
-        # set difference, so the cost is linear in the catalogue size.
-        .withColumn("_tier3", F.transform(F.array_except("by_popularity", "_ranked_keys"), backfill_entry))
-        .select(*by, "level", "prefix", F.concat("_tier12", "_tier3").alias("ranked"))
+    def unseen(entry):
+        return filled(F.substring(entry, 20, 1 << 30), F.lit(0).cast("bigint"), F.lit(LARGEST_COUNT) - F.substring(entry, 1, 19).cast("bigint"))
+
+    seen_entries = F.transform("seen", lambda x: _catalogue_entry(x["p"], x["product"]))
+    own = F.transform(F.filter("seen", lambda x: x["n"] == x["p"]), lambda x: filled(x["product"], x["n"], x["p"]))
+
+    def more_popular(x, y):
+        by_p = F.when(x["p"] > y["p"], -1).when(x["p"] < y["p"], 1).otherwise(0)
+        return F.when(by_p != 0, by_p).when(x["product"] < y["product"], -1).when(x["product"] > y["product"], 1).otherwise(0)
+
+    return (
+        keyed.withColumn("_lifted", F.array_sort(F.transform(F.filter("seen", lambda x: x["n"] < x["p"]), tiered), _before))
+        # Level products that do not follow the key, in popularity order.
+        .withColumn("_unseen", F.transform(F.array_except("catalogue", seen_entries), unseen))
+        .withColumn("_own", own)
+        .withColumn("_filled", F.when(F.size("_own") == 0, F.col("_unseen")).otherwise(F.array_sort(F.concat("_own", "_unseen"), more_popular)))
+        .select(*by, "level", "prefix", F.concat(F.transform("_lifted", scored), "_filled").alias("ranked"))
     )
-    return ranked
 
 
 def explode_ranked(ranked: DataFrame) -> DataFrame:
