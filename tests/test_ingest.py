@@ -129,3 +129,29 @@ def test_restart_with_several_files_per_job(spark, tmp_path):
     assert G.ingest_by_file(lines, *paths, files_per_job=2) == ["a.csv", "b.csv"]
     whole, _ = parse_extract_lines(lines)
     assert sorted(G.read_staging(spark, paths[0]).collect()) == sorted(whole.collect())
+
+
+def test_quotes_open_a_field_only_at_its_start(spark):
+    from nextproduct.sources.extract import split_fields
+
+    cases = {
+        '1;p1;Monitor 15";Ativo;10,00': ["1", "p1", 'Monitor 15"', "Ativo", "10,00"],
+        '1;"a;b";c': ["1", "a;b", "c"], '"say ""x"";";2': ['say "x";', "2"],
+        "3;4;": ["3", "4", ""], ";": ["", ""], '"open;2': ['"open', "2"], '"";x': ["", "x"],
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "text string")
+    assert {r["text"]: r["f"] for r in rows.select("text", split_fields("text").alias("f")).collect()} == cases
+
+
+def test_csv_reader_skips_a_line_with_an_empty_extra_field(spark, tmp_path):
+    path = tmp_path / "extra.csv"
+    path.write_text('a;b\n1;2\n3;4;\n5\n6;"x;y"\n7;8;9\n7;8;;\n', encoding="latin-1")
+    got = read_extract_csv(spark, str(path), ["a", "b"]).select("a", "b").collect()
+    assert [tuple(r) for r in got] == [("1", "2"), ("5", None), ("6", "x;y")]
+
+
+def test_lines_of_a_file_without_header_are_rejected(spark):
+    lines = spark.createDataFrame([("f", 2, bytearray(b"1;2"))], "source_file string, line_no bigint, raw binary")
+    staged, rejects = parse_extract_lines(lines)
+    assert staged.count() == 0
+    assert [tuple(r) for r in rejects.collect()] == [("f", 2, "no_header", 2)]
