@@ -16,9 +16,6 @@ from nextproduct.functions.bands import band_of
 from nextproduct.functions.calendar import billing_months, month_start, shift_months
 from nextproduct.functions.text import alias_product
 
-# Distinct label products gathered on the driver to name the label keys.
-MAX_LABEL_PRODUCTS = 100_000
-
 
 def with_billing_months(clean: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
     return clean.withColumn("billing_months", billing_months("billing_period", config.billing_months))
@@ -58,20 +55,21 @@ def purchase_labels(clean: DataFrame, start: dt.date, months: int, config: Recom
     )
 
 
-def purchase_labels_wide(labels: DataFrame, products: list[str]) -> DataFrame:
+def purchase_labels_wide(labels: DataFrame, products: DataFrame) -> DataFrame:
     """One row per labelled customer with a count for every label product.
 
-    ``products`` names the label keys, as the columns of a pivot would; it is
-    the short list of distinct products bought in the window.
+    ``products`` has the label products in a column ``product``; every one of
+    them is a key, with 0 where the customer did not buy it.
     """
-    if len(products) > MAX_LABEL_PRODUCTS:
-        raise ValueError(f"{len(products)} label products; pass a shorter product list")
-    keys = F.array(*[F.lit(p) for p in products]) if products else F.array().cast("array<string>")
-    per_customer = labels.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("product", "purchases"))).alias("_bought")
+    keys = products.agg(F.array_sort(F.collect_set("product"))).scalar()
+    per_customer = labels.groupBy("customer_id").agg(F.collect_list(F.struct("product", "purchases")).alias("_bought"))
+    missing = F.transform(
+        F.array_except("_keys", F.transform("_bought", lambda b: b["product"])),
+        lambda k: F.struct(k.alias("product"), F.lit(0).cast("bigint").alias("purchases")),
+    )
+    return per_customer.withColumn("_keys", keys).select(
+        "customer_id", F.map_from_entries(F.array_sort(F.concat("_bought", missing))).alias("bought")
     )
-    counts = F.transform(keys, lambda k: F.coalesce(F.col("_bought")[k], F.lit(0).cast("bigint")))
-    return per_customer.select("customer_id", F.map_from_arrays(keys, counts).alias("bought"))
 
 
 def purchase_label_columns(labels: DataFrame, products: list[str], prefix: str = "bought_") -> DataFrame:
@@ -82,8 +80,6 @@ def purchase_label_columns(labels: DataFrame, products: list[str], prefix: str =
     so products that differ only in case cannot each get a column; use
     :func:`purchase_labels_wide` (a map per customer) for such catalogues.
     """
-    if len(products) > MAX_LABEL_PRODUCTS:
-        raise ValueError(f"{len(products)} label products; pass a shorter product list")
     names = [f"{prefix}{p}" for p in products]
     if len({n.lower() for n in names}) < len(names):
         raise ValueError("label products differ only in case; use purchase_labels_wide")

@@ -12,6 +12,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,15 +76,19 @@ def _carry_offsets(edges: list) -> dict:
 
 
 def _number_partition(offsets: dict):
-    """Number one sorted partition, continuing across its Arrow batches."""
+    """Number one sorted partition, continuing across its Arrow batches.
+
+    Only the customer column is read; the others stay in Arrow, which holds
+    every date there is.
+    """
 
     def run(batches):
         first, current, count = None, None, 0
         for b in batches:
-            if not len(b):
+            if not b.num_rows:
                 continue
-            part = int(b["_part"].iloc[0])
-            cust = b["customer_id"].to_numpy()
+            part = b.column("_part")[0].as_py()
+            cust = b.column("customer_id").to_numpy(zero_copy_only=False)
             if first is None:
                 first = int(cust[0])
             local = pd.Series(cust).groupby(cust, sort=False).cumcount().to_numpy()
@@ -91,13 +96,9 @@ def _number_partition(offsets: dict):
                 local = local + np.where(cust == current, count, 0)
             ordinal = local + np.where(cust == first, offsets.get(part, 0), 0)
             current, count = int(cust[-1]), int(local[-1]) + 1
-            yield pd.DataFrame({
-                "customer_id": cust.astype("int64"),
-                "ordinal": ordinal.astype("int32"),
-                "subscription_id": b["subscription_id"],
-                "product": b["product"],
-                "installed_at": b["installed_at"],
-            })
+            names = ["customer_id", "ordinal", "subscription_id", "product", "installed_at"]
+            columns = [pa.array(ordinal.astype("int32")) if n == "ordinal" else b.column(n) for n in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return run
 
@@ -122,8 +123,8 @@ def number_purchases(clean: DataFrame, partitions: int | None = None) -> DataFra
     )
     ordered = materialize(rows.repartitionByRange(n, *order).sortWithinPartitions(*order))
     tagged = ordered.withColumn("_part", F.spark_partition_id())
-    edges = [r.asDict() for r in tagged.mapInPandas(_partition_edges, EDGE_SCHEMA).collect()]
-    return tagged.mapInPandas(_number_partition(_carry_offsets(edges)), NUMBERED_SCHEMA)
+    edges = [r.asDict() for r in tagged.select("_part", "customer_id").mapInPandas(_partition_edges, EDGE_SCHEMA).collect()]
+    return tagged.mapInArrow(_number_partition(_carry_offsets(edges)), NUMBERED_SCHEMA)
 
 
 def first_purchases(clean: DataFrame, slots: int = DEFAULT_CONFIG.history_slots, by=()) -> DataFrame:

@@ -58,8 +58,8 @@ def purchase_labels(spark: SparkSession, tables_dir: str, start=LABEL_START, mon
 
 def purchase_labels_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per labelled customer with a count for every label product, zeros included."""
-    products = [r["product"] for r in label_products(spark, tables_dir).select("product").collect()]
-    return X.purchase_labels_wide(purchase_labels(spark, tables_dir), sorted(products))
+    labels = materialize(purchase_labels(spark, tables_dir))
+    return X.purchase_labels_wide(labels, labels.select("product"))
 
 
 def percentile_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

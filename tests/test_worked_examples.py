@@ -189,7 +189,7 @@ def test_purchase_labels_count_purchases(spark):
     clean = spark.createDataFrame(rows, "subscription_id string, customer_id bigint, product string, installed_at timestamp_ntz")
     labels = X.purchase_labels(clean, dt.date(2017, 1, 1), 2)
     assert sorted(tuple(r) for r in labels.collect()) == [(1, "A", 2), (2, "B", 1)]
-    wide = {r["customer_id"]: r["bought"] for r in X.purchase_labels_wide(labels, ["A", "B"]).collect()}
+    wide = {r["customer_id"]: r["bought"] for r in X.purchase_labels_wide(labels, spark.createDataFrame([("A",), ("B",)], "product string")).collect()}
     assert wide == {1: {"A": 2, "B": 0}, 2: {"A": 0, "B": 1}}
 
 
@@ -245,3 +245,22 @@ def test_hot_prefix_join_equals_plain_join(spark):
         got = sorted(map(tuple, V.join_on_prefix(customers, matrix, how).select("customer_id", "recommendations").collect()), key=repr)
         want = sorted(map(tuple, customers.join(matrix, "prefix", how).select("customer_id", "recommendations").collect()), key=repr)
         assert got == want
+
+
+def test_equal_lifts_rank_by_count_at_any_size(spark):
+    """A and B have the same lift after key K, though doubles would tell them apart."""
+    total, key_total = 400_000_000, 33_784_435
+    a, b = (2_757_474, 3_983_018), (31_025_961, 44_815_277)
+    assert a[0] * (b[1] - b[0]) == b[0] * (a[1] - a[0])
+    rows = [("K", "A", a[0]), ("K", "B", b[0]), ("K", "C", key_total - a[0] - b[0]), ("L", "A", a[1] - a[0]), ("L", "B", b[1] - b[0])]
+    rows.append(("L", "D", total - sum(r[2] for r in rows)))
+    counts = spark.createDataFrame([(2, [k], p, n) for k, p, n in rows], "level int, prefix array<string>, next_product string, n bigint")
+    ranked = R.rank_transitions(counts).where("prefix[0] = 'K'").first()["ranked"]
+    assert [r["product"] for r in ranked] == ["B", "A", "D", "C"]
+
+
+def test_purchases_of_any_real_date_are_numbered(spark):
+    clean = spark.sql("""SELECT 1L AS customer_id, s AS subscription_id, 'P' AS product, CAST(d AS timestamp_ntz) AS installed_at
+        FROM VALUES ('a', '9999-12-31'), ('b', '0001-01-01'), ('c', NULL) AS v(s, d)""")
+    got = {r["subscription_id"]: r["ordinal"] for r in S.number_purchases(clean).select("subscription_id", "ordinal").collect()}
+    assert got == {"b": 0, "a": 1, "c": 2}
