@@ -2,7 +2,8 @@
 
 Jobs that reuse an intermediate result, or that must survive the loss of an
 executor, write it under the folder named by ``spark.checkpoint.dir``. The
-folder is read from the session; the library never picks a local one itself.
+folder is read from the session. Only a ``local`` session without one gets a
+temporary folder, since there all tasks share one machine.
 """
 
 from __future__ import annotations
