@@ -150,7 +150,11 @@ def _pairs(one: str, other: str) -> list:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that follow each other in the same bucket."""
+    """Pairs of rows that follow each other in the same bucket.
+
+    The last row of a partition is not paired with the first of the next one;
+    those documents still meet through their anchors and other sketches.
+    """
     last = None
     for batch in batches:
         if batch.num_rows:
