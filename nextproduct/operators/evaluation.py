@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.functions.text import alias_product
+from nextproduct.operators.neighbours import predict_next
+from nextproduct.operators.propensity import score_propensity
 from nextproduct.operators.ranking import train_ranked
 from nextproduct.operators.sequences import build_histories
-from nextproduct.operators.serving import servable
+from nextproduct.operators.serving import join_on_prefix, servable
+from nextproduct.session import materialize
 
 
 def _top_products(ranked: DataFrame, k: int, by=()) -> DataFrame:
@@ -92,3 +96,48 @@ def walk_forward_backtest(clean: DataFrame, months: list[dt.date], k: int = 5, c
         F.coalesce("matched", zero).alias("matched"),
         F.coalesce("hits", zero).alias("hits"),
     )
+
+
+def compare_offers(bought: DataFrame, offers: dict[str, DataFrame]) -> DataFrame:
+    """How many customers each method made an offer, and how many bought from it.
+
+    ``bought`` has ``customer_id`` and ``bought``, the products of the test
+    window. Each method's table has ``customer_id`` and ``offers``, an array.
+    Returns ``method``, ``evaluated``, ``offered`` and ``hits``.
+    """
+    def judged(method: str, made: DataFrame) -> DataFrame:
+        hit = F.arrays_overlap("offers", "bought")
+        return bought.join(made, "customer_id", "left").agg(
+            F.lit(method).alias("method"), F.count(F.lit(1)).alias("evaluated"),
+            F.count_if(F.size("offers") > 0).alias("offered"), F.count_if(hit).alias("hits"),
+        )
+
+    return reduce(DataFrame.unionByName, [judged(m, df) for m, df in offers.items()])
+
+
+def compare_recommenders(
+    clean: DataFrame, training: DataFrame, earlier_training: DataFrame, cutoff: dt.date, k: int = 5, config: RecommenderConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Offer customers up to ``k`` products by four methods, and count who bought one after the cutoff.
+
+    ``training`` is the propensity training table at ``cutoff``; its customers
+    with a purchase in the label window are evaluated. Every method learns only
+    from purchases before the cutoff, so the forests are fitted on
+    ``earlier_training``, whose label window ends there.
+    """
+    training = materialize(training)
+    bought = materialize(training.where("bought > 0").groupBy("customer_id").agg(F.collect_list("product").alias("bought")))
+    past = clean.where(F.col("installed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    histories = materialize(build_histories(past, config).join(bought, "customer_id", "left").withColumn("bought", F.col("bought").isNotNull()))
+    ranked = _top_products(train_ranked(histories, config), k)
+    asked = histories.where("bought")
+
+    scores = score_propensity(earlier_training, training.join(bought, "customer_id", "left_semi"))
+    best = lambda score: F.transform(F.slice(F.sort_array(F.collect_list(F.struct((-F.col(score)).alias("s"), "product"))), 1, k), lambda b: b["product"])
+    sold = training.groupBy("product").agg(F.sum("purchases_before").alias("sold")).where("sold > 0")
+    return compare_offers(bought, {
+        "matrix": join_on_prefix(asked.select("customer_id", "prefix"), ranked).select("customer_id", F.col("_top").alias("offers")),
+        "forest": scores.groupBy("customer_id").agg(best("score").alias("offers")),
+        "neighbours": predict_next(histories, top=k).select("customer_id", F.transform("offers", lambda o: o["product"]).alias("offers")),
+        "popularity": bought.select("customer_id", sold.agg(best("sold")).scalar().alias("offers")),
+    })

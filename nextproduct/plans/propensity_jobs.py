@@ -32,3 +32,8 @@ def propensity_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_product_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's chance of buying each product from July to September 2017."""
     return P.score_propensity(propensity_training_set(spark, tables_dir))
+
+
+def propensity_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC and F1 of the propensity forests per product and fold, to judge them before use."""
+    return P.evaluate_propensity(propensity_training_set(spark, tables_dir))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.operators import ranking as R
 from nextproduct.operators.cleaning import clean_subscriptions as clean_rows
+from nextproduct.operators.neighbours import predict_next
 from nextproduct.operators import sequences as S
 from nextproduct.operators import serving as V
 from nextproduct.plans.extract_jobs import clean_subscriptions
 from nextproduct.plans.history_jobs import histories, pad_history
 from nextproduct.session import materialize, work_dir
 from nextproduct.sources.export import dated_name, export_recommendations, read_export
-from nextproduct.sources.matrix_store import save_matrix, write_ranked
+from nextproduct.sources.extract import extract_file_rows
+from nextproduct.sources.matrix_store import load_matrix, save_matrix, write_ranked
 from nextproduct.sources.tables import read_table
 
 
@@ -114,3 +116,26 @@ def legacy_text_key_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.join(matrix, "legacy_key").select(
         "customer_id", "legacy_key", "matrix_prefix", F.posexplode("recommendations").alias("pos", "product")
     ).select("customer_id", "legacy_key", "matrix_prefix", (F.col("pos") + 1).cast("int").alias("rank"), "product")
+
+
+def knn_next_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's most likely next product, by the votes of the most similar histories."""
+    best = F.get("offers", F.lit(0))
+    return predict_next(histories(spark, tables_dir)).select(
+        "customer_id", best["product"].alias("product"), best["votes"].alias("votes"), "neighbours"
+    )
+
+
+def train_and_save(rows: DataFrame, matrix_path: str, config: RecommenderConfig = DEFAULT_CONFIG) -> None:
+    """Train the matrix on extract rows and save it at ``matrix_path`` for later scoring runs."""
+    hist = S.build_histories(clean_rows(rows, config), config)
+    save_matrix(R.matrix_wide(R.train_ranked(hist, config)), matrix_path)
+
+
+def score_files(spark: SparkSession, matrix_path: str, files_path: str, out_root: str, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Serve the customers of newly delivered CSV extract files from a saved matrix.
+
+    The export is written under ``out_root``; the served rows are returned.
+    """
+    served, _ = score_subscriptions(extract_file_rows(spark, files_path), load_matrix(spark, matrix_path), out_root, config)
+    return served
