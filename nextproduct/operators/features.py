@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.functions.bands import band_of
 from nextproduct.functions.calendar import billing_months, month_start, shift_months
 from nextproduct.functions.text import alias_product
+from nextproduct.session import materialize
 
 
 def with_billing_months(clean: DataFrame, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -91,13 +92,50 @@ def purchase_label_columns(labels: DataFrame, products: list[str], prefix: str =
     )
 
 
+def _placed_values(values: DataFrame, column: str, by=()) -> DataFrame:
+    """The distinct values of each group, with ``_n``, their rows, and ``_start``, the rows before them.
+
+    Values are range-partitioned in order. Each partition counts its own rows,
+    and the totals of the partitions before it shift them, so no task holds
+    all values of a column or of a group.
+    """
+    order = [*by, column]
+    v = F.col(column)
+    counted = values.where(v.isNotNull() & ~F.isnan(v)).groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
+    placed = materialize(counted.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    shift = placed.groupBy("_part").agg(F.sum("_n").alias("_total")).select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_n").over(inside), F.lit(0))
+    return placed.withColumn("_start", start).join(shift, "_part").select(*order, "_n", (F.col("_start") + F.col("_before")).alias("_start"))
+
+
+def exact_cuts(values: DataFrame, column: str, percentiles, by=()) -> DataFrame:
+    """``_cuts``, the exact, linearly interpolated percentiles of a column, for each group of ``by``."""
+    placed = _placed_values(values, column, by)
+    if by:
+        placed = placed.join(placed.groupBy(*by).agg(F.min("_start").alias("_first"), F.sum("_n").alias("_rows")), list(by))
+    else:
+        placed = placed.withColumns({"_first": F.lit(0), "_rows": placed.agg(F.sum("_n")).scalar()})
+    at = F.col("_start") - F.col("_first")
+    wanted = [F.lit(p / 100.0) * (F.col("_rows") - 1) for p in percentiles]
+    holding = lambda place: F.max(F.when((at <= place) & (place < at + F.col("_n")), F.col(column)))
+    found = placed.groupBy(*by).agg(
+        F.max("_rows").alias("_rows"),
+        *[holding(F.floor(w)).alias(f"_low{i}") for i, w in enumerate(wanted)],
+        *[holding(F.ceil(w)).alias(f"_high{i}") for i, w in enumerate(wanted)],
+    )
+
+    def cut(i, w):
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        return F.when(low == high, low).otherwise((F.ceil(w) - w) * low + (w - F.floor(w)) * high)
+
+    return found.select(*by, F.array(*[cut(i, w) for i, w in enumerate(wanted)]).alias("_cuts"))
+
+
 def percentile_curve(values: DataFrame, column: str, percentiles) -> DataFrame:
     """Exact, linearly interpolated cuts; one row per percentile, null when empty."""
-    fractions = F.array(*[F.lit(p / 100.0) for p in percentiles])
-    v = F.col(column)
-    clean = values.where(v.isNotNull() & ~F.isnan(v))
-    cuts = clean.agg(F.percentile(v, fractions).alias("_cuts"))
-    return cuts.select(
+    return exact_cuts(values, column, percentiles).select(
         F.posexplode(F.array(*[F.lit(int(p)) for p in percentiles])).alias("_i", "percentile"), "_cuts"
     ).select("percentile", F.get("_cuts", F.col("_i")).alias("cut"))
 
@@ -121,9 +159,7 @@ def with_band(df: DataFrame, column: str, cuts: list, out: str = "band") -> Data
 
 def bands_by_group(df: DataFrame, group: str, column: str, percentiles, out: str = "band") -> DataFrame:
     """Band each value against exact percentile cuts of its own group."""
-    fractions = F.array(*[F.lit(p / 100.0) for p in percentiles])
-    v = F.col(column)
-    cuts = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(group).agg(F.percentile(v, fractions).alias("_cuts"))
+    cuts = exact_cuts(df, column, percentiles, (group,))
     return df.join(cuts, group, "left").withColumn(out, band_of(column, F.coalesce("_cuts", F.array().cast("array<double>")))).drop("_cuts")
 
 

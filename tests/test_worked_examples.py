@@ -264,3 +264,10 @@ def test_purchases_of_any_real_date_are_numbered(spark):
         FROM VALUES ('a', '9999-12-31'), ('b', '0001-01-01'), ('c', NULL) AS v(s, d)""")
     got = {r["subscription_id"]: r["ordinal"] for r in S.number_purchases(clean).select("subscription_id", "ordinal").collect()}
     assert got == {"b": 0, "a": 1, "c": 2}
+
+
+def test_exact_cuts_equal_the_built_in_percentile(spark):
+    """Groups of many values, of one value and of repeated ones, over several partitions."""
+    vals = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 'a' WHEN id = 1 THEN 'b' ELSE 'c' END AS g", "(id * 7919 % 1000) / 8D AS v")
+    expected = vals.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.1), F.lit(0.25), F.lit(0.99))))
+    assert sorted(X.exact_cuts(vals, "v", (10, 25, 99), ("g",)).collect()) == sorted(expected.collect())
