@@ -254,18 +254,19 @@ def backfill(ranked: DataFrame) -> DataFrame:
     return long.select("level", "prefix", "product", "p", "rank")
 
 
-def matrix_summary(counts: DataFrame, long_matrix: DataFrame) -> DataFrame:
-    """Per level: keys, products, transitions, total and ranked rows per tier."""
-    per_level = counts.groupBy("level").agg(
+def matrix_summary(counts: DataFrame) -> DataFrame:
+    """Per level: keys, products, transitions, total and ranked rows per tier.
+
+    Every key ranks every product of its level, so the backfill is what the
+    two lift tiers leave over and no ranking is needed to count it.
+    """
+    lifted = F.col("n") < F.col("p")
+    first = _dec(F.col("n")) * _dec(F.col("t")) >= _dec(F.col("p")) * _dec(F.col("n_prefix"))
+    return transition_shares(counts).groupBy("level").agg(
         F.countDistinct("prefix").alias("prefixes"),
         F.countDistinct("next_product").alias("products"),
         F.count(F.lit(1)).alias("transitions"),
         F.sum("n").alias("total"),
-    )
-    tiers = long_matrix.groupBy("level").agg(
-        *[F.sum((F.col("tier") == t).cast("bigint")).alias(f"tier{t}") for t in (1, 2, 3)]
-    )
-    return per_level.join(tiers, "level", "left").select(
-        "level", "prefixes", "products", "transitions", "total",
-        *[F.coalesce(F.col(f"tier{t}"), F.lit(0).cast("bigint")).alias(f"tier{t}") for t in (1, 2, 3)],
-    )
+        F.count_if(lifted & first).alias("tier1"),
+        F.count_if(lifted & ~first).alias("tier2"),
+    ).withColumn("tier3", F.col("prefixes") * F.col("products") - F.col("tier1") - F.col("tier2"))

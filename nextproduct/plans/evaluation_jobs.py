@@ -21,7 +21,7 @@ BACKTEST_MONTHS = [dt.date(2017, m, 1) for m in range(1, 10)]
 
 def holdout_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level: customers whose last kept purchase is held out, matched keys, and top-5 hits."""
-    return E.holdout_hit_rate(histories(spark, tables_dir))
+    return E.holdout_hit_rate(materialize(histories(spark, tables_dir)))
 
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def percentile_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def percentile_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned subscription's price band against the percentile curve."""
-    clean = materialize(clean_subscriptions(spark, tables_dir))
+    clean = materialize(clean_subscriptions(spark, tables_dir).select("subscription_id", "monthly_price"))
     cuts = [r["cut"] for r in X.percentile_curve(clean, "monthly_price", PRICE_PERCENTILES).orderBy("percentile").collect()]
     return X.with_band(clean, "monthly_price", cuts).select("subscription_id", "monthly_price", "band")
 
@@ -84,7 +84,7 @@ def price_bands_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tenure_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned subscription's age in calendar months at the export date."""
-    clean = materialize(clean_subscriptions(spark, tables_dir))
+    clean = materialize(clean_subscriptions(spark, tables_dir).select("subscription_id", "customer_id", "product", "installed_at"))
     as_of = S.as_of_date(S.first_purchases(clean, DEFAULT_CONFIG.history_slots))
     year, month = as_of.select(F.year("as_of_date"), F.month("as_of_date")).first()
     return X.tenure_months(clean, year, month)

@@ -68,17 +68,17 @@ def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per served customer with the matched stored recommendations."""
-    return V.recommend_wide(histories(spark, tables_dir), stored_matrix(spark, tables_dir))
+    return V.recommend_wide(materialize(histories(spark, tables_dir)), stored_matrix(spark, tables_dir))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of the served export table."""
-    return V.table_shape(V.recommend(histories(spark, tables_dir), stored_matrix(spark, tables_dir)))
+    return V.table_shape(recommend_wide(spark, tables_dir))
 
 
 def serving_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level: customers and those the stored matrix can serve."""
-    return V.serving_coverage(histories(spark, tables_dir), stored_matrix(spark, tables_dir))
+    return V.serving_coverage(materialize(histories(spark, tables_dir)), stored_matrix(spark, tables_dir))
 
 
 def train_and_serve(hist: DataFrame, out_root: str, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:

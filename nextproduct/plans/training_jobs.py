@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextproduct.config import DEFAULT_CONFIG
 from nextproduct.operators import ranking as R
 from nextproduct.plans.history_jobs import histories
-from nextproduct.session import work_dir
+from nextproduct.session import materialize, work_dir
 from nextproduct.sources.matrix_store import load_matrix, save_matrix, write_ranked
 
 
@@ -92,8 +92,7 @@ def matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matrix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level: keys, products, transitions, total and ranked rows per tier."""
-    counts = _counts(spark, tables_dir)
-    return R.matrix_summary(counts, R.explode_ranked(R.rank_transitions(counts)))
+    return R.matrix_summary(materialize(_counts(spark, tables_dir)))
 
 
 def matrix_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
