@@ -7,12 +7,12 @@ documents agree in a sketch when they share shingles and their order. Documents
 that agree are candidates and are compared by a banded alignment of all their
 shingles.
 
-Groups of copies can be large, so a bucket of agreeing documents is never
-expanded into pairs. Every member is compared with one anchor, the member that
-agrees with most other documents; what no anchor accepts is compared with its
-neighbours in an order that puts documents with further sketches in common next
-to each other. Links are joined into classes by repeated joins, not on the
-driver.
+Groups of copies can be large, so a bucket of agreeing documents is not
+expanded into pairs at once. Every member is first compared with one anchor,
+the member that agrees with most other documents. Links are joined into classes
+by repeated joins, not on the driver. While a bucket holds several classes,
+more of its members become anchors and are compared with those of the other
+classes, until one class is left or every pair across classes was compared.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextproduct.llm.common import stored
@@ -36,6 +36,14 @@ SKETCHES = 16
 KEPT = 3
 #: Shingles hashed at once, to bound the memory a very long text takes.
 BLOCK = 1 << 20
+#: 64-bit words of a profile; its hash ranges are the top ten bits.
+PROFILE_WORDS = 16
+#: Anchors of a bucket in the first round after the classes are known, and how
+#: many times more there are after each further round.
+FIRST_ANCHORS = 64
+MORE_ANCHORS = 32
+#: Members of a bucket that meet its anchors in the same task.
+BUCKET_PART = 500
 
 _random = np.random.default_rng(20_240_601)
 _PLACE = _random.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,6 +87,22 @@ def sketch(shingles: np.ndarray, sketches: int = SKETCHES, kept: int = KEPT) ->
     return keys
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """The number of shingles, then bits that tell which hash ranges hold an odd number of them.
+
+    Two texts differ in at least as many shingles as their profiles do in bits.
+    """
+    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * PROFILE_WORDS) & 1
+    return np.concatenate([[len(shingles)], np.packbits(odd.astype(np.uint8)).view(np.int64)])
+
+
+def may_be_close(a: str, b: str, min_similarity: float) -> Column:
+    """False where the profiles alone rule out that two texts are similar enough."""
+    a, b = F.col(a), F.col(b)
+    differ = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(1, PROFILE_WORDS + 1)), F.lit(0))
+    return differ <= (a[0] + b[0]) * ((1 - min_similarity) / (1 + min_similarity)) + 1e-6
+
+
 def alignment_similarity(a: np.ndarray, b: np.ndarray, min_similarity: float = MIN_SIMILARITY) -> float:
     """Shared shingles in the same order, over all shingles of both.
 
@@ -111,11 +135,13 @@ def _sketch_batches(sketches: int, kept: int):
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 words = word_hashes(part.column(1).to_pylist())
+                shingles = [labelled_shingles(w) for w in words]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0),
                     pa.array([hashlib.blake2b(w.tobytes(), digest_size=16).digest() for w in words]),
-                    pa.array([sketch(x, sketches, kept) if len(x := labelled_shingles(w)) else [] for w in words], pa.list_(pa.int64())),
-                ], ["doc_id", "digest", "keys"])
+                    pa.array([sketch(x, sketches, kept) if len(x) else [] for x in shingles], pa.list_(pa.int64())),
+                    pa.array([profile(x) for x in shingles], pa.list_(pa.int64())),
+                ], ["doc_id", "digest", "keys", "profile"])
 
     return run
 
@@ -149,49 +175,50 @@ def _pairs(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that follow each other in the same bucket.
-
-    The last row of a partition is not paired with the first of the next one;
-    those documents still meet through their anchors and other sketches.
-    """
-    last = None
-    for batch in batches:
-        if batch.num_rows:
-            batch = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-            key, doc, linked = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(3))
-            at = np.flatnonzero((key[1:] == key[:-1]) & ~(linked[1:] & linked[:-1]))
-            last = batch.slice(batch.num_rows - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(doc[at + 1])], ["x", "y"])
-
-
 def link_near_copies(sketched: DataFrame, texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Verified links (a, b, similarity) that hold every class of near copies together.
+    """(``doc_id``, ``class_id``) of every document that has a near copy.
 
-    ``sketched`` has one row (``doc_id``, ``keys``) for each distinct text,
-    ``texts`` the text of every document.
+    ``sketched`` has one row (``doc_id``, ``keys``, ``profile``) for each
+    distinct text, ``texts`` the text of every document. At the end every two
+    documents that agree in a sketch are in one class or were compared, by
+    their texts unless their profiles already differ too much.
     """
-    keys = F.col("keys")
-    following = F.transform(keys, lambda k, i: F.struct(
-        k.alias("key"), *[F.get(keys, (i + step) % F.size(keys)).alias(f"next{step}") for step in (1, 2)]
-    ))
-    agreed = sketched.select("doc_id", F.inline(following))
+    agreed = sketched.select("doc_id", F.explode("keys").alias("key"))
     shared = agreed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     agreed = stored(agreed.join(shared, "key"), "near_buckets")
     reach = agreed.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     anchors = agreed.join(reach, "doc_id").groupBy("key").agg(F.max(F.struct("reach", "doc_id")).alias("best"))
     starred = agreed.join(anchors.select("key", F.col("best.doc_id").alias("anchor")), "key").where("doc_id != anchor")
-    links = _verified(stored(starred.select(*_pairs("doc_id", "anchor")).distinct(), "near_pairs"), texts, min_similarity)
-
-    linked = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().withColumn("linked", F.lit(True))
-    ordered = (
-        agreed.join(linked, "doc_id", "left")
-        .select("key", "doc_id", F.coalesce("linked", F.lit(False)).alias("linked"), "next1", "next2")
-        .repartitionByRange("key", "next1", "next2", "doc_id")
-        .sortWithinPartitions("key", "next1", "next2", "doc_id")
-    )
-    beside = ordered.mapInArrow(_neighbours, "x bigint, y bigint").select(*_pairs("x", "y")).distinct()
-    return links.unionByName(_verified(stored(beside, "near_pairs"), texts, min_similarity))
+    profiles = sketched.select("doc_id", "profile").dropDuplicates(["doc_id"])
+    starred = starred.select(*_pairs("doc_id", "anchor")).distinct()
+    for side in ("a", "b"):
+        starred = starred.join(profiles.toDF(side, f"profile_{side}"), side)
+    tested = stored(starred.where(may_be_close("profile_a", "profile_b", min_similarity)).select("a", "b"), "near_pairs")
+    classes = connected_classes(_verified(tested, texts, min_similarity))
+
+    # A member is an anchor in the round in which its place reaches the limit.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("members")
+    parts = F.ceil(F.col("members") / BUCKET_PART).cast("int")
+    waiting, limit = agreed, FIRST_ANCHORS
+    while True:
+        classed = waiting.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        mixed = classed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+        classed = stored(classed.join(mixed.select("key"), "key"), "near_waiting")
+        if classed.isEmpty():
+            return classes
+        profiled = classed.join(profiles, "doc_id")
+        anchors = profiled.where(place < limit).select(
+            "key", *[F.col(c).alias(f"anchor_{c}") for c in ("doc_id", "class_id", "profile")], F.explode(F.sequence(F.lit(1), parts)).alias("part")
+        )
+        members = profiled.withColumn("part", F.pmod(F.xxhash64("key", "doc_id"), parts).cast("int") + 1)
+        apart = (F.col("class_id") != F.col("anchor_class_id")) & may_be_close("profile", "anchor_profile", min_similarity)
+        met = members.join(anchors, ["key", "part"]).where(apart).select(*_pairs("doc_id", "anchor_doc_id")).distinct()
+        pairs = stored(met.join(tested, ["a", "b"], "left_anti"), "near_pairs")
+        links = _verified(pairs, texts, min_similarity).select("a", "b")
+        if not links.isEmpty():
+            classes = connected_classes(links.unionByName(classes.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))))
+        tested = tested.unionByName(pairs)
+        waiting, limit = classed.where(place >= limit).drop("class_id"), limit * MORE_ANCHORS
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -225,13 +252,13 @@ def near_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, sketch
     """
     docs = docs.select("doc_id", "text")
     sketched = stored(
-        docs.mapInArrow(_sketch_batches(sketches, kept), "doc_id bigint, digest binary, keys array<bigint>"), "near_sketches"
+        docs.mapInArrow(_sketch_batches(sketches, kept), "doc_id bigint, digest binary, keys array<bigint>, profile array<bigint>"), "near_sketches"
     )
     known = sketched.where("doc_id IS NOT NULL")
     first = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = stored(known.join(first, "digest").select("doc_id", "first_id", F.when(F.col("doc_id") == F.col("first_id"), F.col("keys")).alias("keys")), "near_copies")
-    links = link_near_copies(copies.where("keys IS NOT NULL").select("doc_id", "keys"), docs, min_similarity)
-    classes = connected_classes(links)
+    is_first = F.col("doc_id") == F.col("first_id")
+    copies = stored(known.join(first, "digest").select("doc_id", "first_id", *[F.when(is_first, F.col(c)).alias(c) for c in ("keys", "profile")]), "near_copies")
+    classes = link_near_copies(copies.where("keys IS NOT NULL").select("doc_id", "keys", "profile"), docs, min_similarity)
     classed = stored(
         copies.select("doc_id", "first_id")
         .join(classes.withColumnRenamed("doc_id", "first_id"), "first_id", "left")

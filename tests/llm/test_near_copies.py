@@ -53,6 +53,35 @@ def test_classes_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) and r.class_size == expected.count(r.class_id) for r in got.values())
 
 
+def test_families_joined_by_one_pair_are_one_class(spark):
+    """Two made-up families whose hubs have many copies; only x and y are close across them."""
+    rng = random.Random(5)
+
+    def changed(words, places):
+        return [f"n{rng.random()}" if k in places else w for k, w in enumerate(words)]
+
+    texts, bridges = [], []
+    for _ in range(12):
+        hub = [f"w{rng.random()}" for _ in range(204)]
+        x = changed(hub, (20, 40, 60, 80))
+        y = changed(x, (100, 110, 120, 130))
+        other = changed(y, (140, 150, 160, 170))
+        bridges.append(range(len(texts), len(texts) + 4))
+        texts += [hub, x, y, other] + [changed(h, (k,)) for h in (hub, other) for k in range(5, 200, 13)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in M.near_classes(docs).collect()}
+    assert [len({got[k] for k in family}) for family in bridges] == [1] * 12
+
+
+def test_profiles_never_rule_out_close_texts():
+    shingles = [M.labelled_shingles(w) for w in word_hashes(made_up_corpus()[:80])]
+    profiles = [M.profile(x) for x in shingles]
+    for a in range(80):
+        for b in range(a):
+            bits = sum(int(x).bit_count() for x in (profiles[a][1:] ^ profiles[b][1:]).view(np.uint64))
+            assert bits <= len(np.setxor1d(shingles[a], shingles[b]))
+
+
 def test_long_chain_of_links_is_one_class(spark):
     links = spark.createDataFrame([(k, k + 1, 1.0) for k in range(200)] + [(500, 501, 1.0)], "a bigint, b bigint, similarity double")
     got = {r.doc_id: r.class_id for r in M.connected_classes(links).collect()}
