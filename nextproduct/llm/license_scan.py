@@ -43,10 +43,8 @@ TEMPLATES = (
     ("cc0", "dedicated to the public domain under cc0 1 0 universal", "public domain under cc0"),
 )
 
-#: Licence words a document looks up, rarest first, and the share of documents
-#: above which a word is too common to look up.
+#: Licence words a document looks up, rarest first.
 RAREST = 16
-MAX_SHARE = 0.25
 MIN_VOTES = 2
 
 
@@ -62,14 +60,14 @@ def with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
 
 
-def licence_word_weights(docs: DataFrame, templates=TEMPLATES, max_share: float = MAX_SHARE) -> dict[str, float]:
-    """Inverse document frequency, over all documents, of the rarer template words."""
+def licence_word_weights(docs: DataFrame, templates=TEMPLATES) -> dict[str, float]:
+    """Inverse document frequency, over all documents, of every template word."""
     vocabulary = sorted({w for _, notice, _ in templates for w in notice.split()})
     present = F.array_intersect("_words", _array(vocabulary))
     counted = with_words(docs.select("text")).select(F.explode(F.array_append(present, F.lit(""))).alias("word"))
     df = {r.word: r.n for r in counted.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}  # one row a word
     n = df.pop("", 0)
-    return {w: math.log((n + 1) / (k + 0.5)) for w in vocabulary if (k := df.get(w, 0)) <= max_share * n}
+    return {w: math.log((n + 1) / (df.get(w, 0) + 0.5)) for w in vocabulary}
 
 
 def _base_places(words: Column) -> Column:

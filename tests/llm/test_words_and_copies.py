@@ -106,6 +106,11 @@ def test_notices_are_confirmed_by_their_key_phrase(spark):
     assert [labels[k] for k in range(4)] == ["cc-by-nc", "", "bsd", ""]
 
 
+def test_notices_in_most_documents_are_found(spark):
+    docs = spark.createDataFrame([(k, "Licensed under CC BY-NC 4.0.") for k in range(3)], "doc_id int, text string")
+    assert [r.labels for r in license_scan.scan_licences(docs).collect()] == ["cc-by-nc"] * 3
+
+
 def test_perfect_hash_is_minimal():
     digests = np.random.default_rng(1).integers(0, 2**63, (20_000, 4)).astype("<u8")
     levels = digest_index.build_levels(digests)
