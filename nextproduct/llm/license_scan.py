@@ -1,18 +1,21 @@
 """Find licence notices in documents.
 
-Short notices of each licence are templates: a small positional index maps
-every template word to the places where templates have it. A document looks up
-only its rarest licence words, by their inverse document frequency in the
-whole corpus. Each occurrence votes for an alignment of a template with the
-document; an alignment with enough votes is a match when the template's key
-phrase stands at its place, word for word. Everything runs as built-in
-expressions on one row at a time.
+Short notices of each licence are templates, and each has a key phrase. A small
+positional index maps the rarest words of every key phrase, by their inverse
+document frequency in the whole corpus, to the places where templates have
+them. A document looks up those of every template whose words it has. Each
+occurrence votes for an alignment of a template with the document; an alignment
+with enough votes is a match when the template's key phrase stands at its
+place, word for word. Wherever a key phrase stands, its own words give enough
+votes. Everything runs as built-in expressions on one row at a time.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +46,7 @@ TEMPLATES = (
     ("cc0", "dedicated to the public domain under cc0 1 0 universal", "public domain under cc0"),
 )
 
-#: Licence words a document looks up, rarest first.
-RAREST = 16
+#: Votes an alignment needs, and so the words of a key phrase that are looked up.
 MIN_VOTES = 2
 
 
@@ -93,18 +95,26 @@ def with_alignments(docs: DataFrame, weights: dict[str, float], templates, min_v
     every element.
     """
     places: dict[str, list[tuple[int, int]]] = {}
-    for t, (_, notice, _) in enumerate(templates):
+    looked_up = []
+    for t, (_, notice, phrase) in enumerate(templates):
+        needed = sorted(set(phrase.split()), key=lambda w: (-weights[w], w))[:min_votes]
+        # A phrase with too few words of its own needs votes from the rest of its notice.
+        voting = needed if len(needed) == min_votes else sorted(set(notice.split()))
+        looked_up.append((needed, voting))
         for at, word in enumerate(notice.split()):
-            if word in weights:
+            if word in voting:
                 places.setdefault(word, []).append((t, at))
     pair = "array<struct<t:int,at:int>>"
     postings = F.map_from_entries(F.array(*[
         F.struct(F.lit(word), F.array(*[F.struct(F.lit(t).alias("t"), F.lit(at).alias("at")) for t, at in where]).cast(pair))
         for word, where in places.items()
     ]))
-    by_rarity = _array(sorted(places, key=lambda w: (-weights[w], w)))
+    sought = F.array_distinct(F.flatten(F.array(*[
+        F.when(reduce(and_, [F.array_contains("_present", w) for w in needed]), _array(voting)).otherwise(_array([]))
+        for needed, voting in looked_up
+    ])))
     hits = F.filter(
-        F.transform("_words", lambda w, i: F.when(F.array_contains("_rarest", w), F.struct(w.alias("w"), i.alias("i")))),
+        F.transform("_words", lambda w, i: F.when(F.array_contains("_sought", w), F.struct(w.alias("w"), i.alias("i")))),
         lambda h: h.isNotNull(),
     )
     votes = F.array_sort(F.flatten(F.transform(
@@ -117,11 +127,12 @@ def with_alignments(docs: DataFrame, weights: dict[str, float], templates, min_v
         & ((i == 0) | (F.get("_votes", i - 1) != v)),
     )
     return (
-        docs.withColumn("_rarest", F.slice(F.array_intersect(by_rarity, F.col("_words")), 1, RAREST))
-        .withColumn("_hits", F.when(F.size("_rarest") >= 1, hits))
+        docs.withColumn("_present", F.array_intersect(_array(sorted(places)), F.col("_words")))
+        .withColumn("_sought", sought)
+        .withColumn("_hits", F.when(F.size("_sought") >= 1, hits))
         .withColumn("_votes", F.when(F.size("_hits") >= min_votes, votes))
         .withColumn("_aligned", F.coalesce(runs, F.array().cast(pair)))
-        .drop("_rarest", "_hits", "_votes")
+        .drop("_present", "_sought", "_hits", "_votes")
     )
 
 

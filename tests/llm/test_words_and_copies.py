@@ -111,6 +111,14 @@ def test_notices_in_most_documents_are_found(spark):
     assert [r.labels for r in license_scan.scan_licences(docs).collect()] == ["cc-by-nc"] * 3
 
 
+def test_every_notice_of_a_file_is_found(spark):
+    """A made-up file of third-party notices; one of them is common elsewhere."""
+    texts = [". ".join(notice for _, notice, _ in license_scan.TEMPLATES)] + ["Licensed under CC BY-NC 4.0."] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    labels = {r.doc_id: r.labels for r in license_scan.scan_licences(docs).collect()}
+    assert labels[0] == ",".join(sorted({label for label, _, _ in license_scan.TEMPLATES})) and labels[1] == "cc-by-nc"
+
+
 def test_perfect_hash_is_minimal():
     digests = np.random.default_rng(1).integers(0, 2**63, (20_000, 4)).astype("<u8")
     levels = digest_index.build_levels(digests)
