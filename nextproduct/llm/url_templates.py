@@ -1,9 +1,9 @@
 """Judge pages by the path template their URL follows on its host.
 
 The paths of each host form a tree of segments. Going down, a segment that is
-variable (it holds a digit, or is rare among its siblings) becomes a wildcard,
-and a branch whose labelled pages look statistically like those of its
-siblings merges into the wildcard as well. A template is rejected when the
+variable (it holds a digit) becomes a wildcard, and a branch with hardly any
+labelled pages, or whose labelled pages look statistically like those of its
+siblings, merges into the wildcard as well. A template is rejected when the
 share of good pages among its labelled ones, smoothed towards the share of all
 labelled pages, is too low. Rules for hosts and path prefixes override that.
 """
@@ -17,8 +17,8 @@ from nextproduct.llm.common import ASCII_UPPER, stored
 
 #: Levels of the tree; deeper segments of a path are not told apart.
 DEPTH = 3
-#: A branch needs this share of its siblings' pages to stand on its own.
-MIN_SHARE = 0.02
+#: A branch needs so many labelled pages to stand on its own.
+MIN_LABELLED = 5
 #: Branches merge unless their good shares differ by this many standard errors.
 MIN_Z = 3.0
 #: Labelled pages that the overall share counts for in a template's purity.
@@ -52,7 +52,7 @@ def _counts() -> list[Column]:
     return [F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled"), F.sum(F.col("good").cast("int")).alias("n_good")]
 
 
-def with_template(pages: DataFrame, depth: int = DEPTH, min_share: float = MIN_SHARE, min_z: float = MIN_Z) -> DataFrame:
+def with_template(pages: DataFrame, depth: int = DEPTH, min_labelled: int = MIN_LABELLED, min_z: float = MIN_Z) -> DataFrame:
     """Add ``template`` to pages that have ``host``, ``path`` and ``good`` (null: unlabelled)."""
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     pages = pages.withColumn("_parts", parts).withColumn("template", F.lit(""))
@@ -61,16 +61,15 @@ def with_template(pages: DataFrame, depth: int = DEPTH, min_share: float = MIN_S
         pages = pages.withColumn("_here", F.when(segment.rlike("[0-9]"), "*").otherwise(segment))
         branches = pages.where("_here IS NOT NULL").groupBy("host", "template", "_here").agg(*_counts())
         siblings = branches.groupBy("host", "template").agg(
-            F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("n_good").alias("all_good")
+            F.sum("labelled").alias("all_labelled"), F.sum("n_good").alias("all_good")
         )
         rest = F.col("all_labelled") - F.col("labelled")
         rate = F.col("all_good") / F.nullif("all_labelled", F.lit(0))
         gap = F.abs(F.col("n_good") / F.nullif("labelled", F.lit(0)) - (F.col("all_good") - F.col("n_good")) / F.nullif(rest, F.lit(0)))
         error = F.sqrt(rate * (1 - rate) * (1 / F.nullif("labelled", F.lit(0)) + 1 / F.nullif(rest, F.lit(0))))
-        # At most 1 / min_share branches of a node pass.
         own = (
             branches.join(siblings, ["host", "template"])
-            .where((F.col("_here") != "*") & (F.col("n") >= min_share * F.col("all_n")) & (gap > min_z * error))
+            .where((F.col("_here") != "*") & (F.col("labelled") >= min_labelled) & (gap > min_z * error))
             .select("host", "template", "_here", F.lit(True).alias("_own"))
         )
         pages = stored(

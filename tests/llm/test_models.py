@@ -88,3 +88,10 @@ def test_url_rules_and_templates(spark):
     assert got[905].rule == "org/"
     assert judge_urls(pages, jobs.URL_RULES).count() == len(rows)
     assert judge_urls(pages.limit(0), jobs.URL_RULES).count() == 0
+
+
+def test_small_bad_section_of_a_large_host_is_blocked(spark):
+    """A made-up host of 100 equal sections, one of them bad."""
+    rows = [(k, f"http://site.test/{'abcdefghij'[k % 10]}{'abcdefghij'[k // 10 % 10]}/page", k % 100 != 7) for k in range(2000)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, good boolean")
+    assert all((r.verdict == "block") == (r.page_id % 100 == 7) for r in judge_urls(pages, ()).collect())
