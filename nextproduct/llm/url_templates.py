@@ -10,13 +10,13 @@ labelled pages, is too low. Rules for hosts and path prefixes override that.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextproduct.llm.common import ASCII_UPPER, stored
 
-#: Levels of the tree; deeper segments of a path are not told apart.
-DEPTH = 3
 #: A branch needs so many labelled pages to stand on its own.
 MIN_LABELLED = 5
 #: Branches merge unless their good shares differ by this many standard errors.
@@ -52,35 +52,46 @@ def _counts() -> list[Column]:
     return [F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled"), F.sum(F.col("good").cast("int")).alias("n_good")]
 
 
-def with_template(pages: DataFrame, depth: int = DEPTH, min_labelled: int = MIN_LABELLED, min_z: float = MIN_Z) -> DataFrame:
-    """Add ``template`` to pages that have ``host``, ``path`` and ``good`` (null: unlabelled)."""
+def with_template(pages: DataFrame, min_labelled: int = MIN_LABELLED, min_z: float = MIN_Z) -> DataFrame:
+    """Add ``template`` to pages that have ``host``, ``path`` and ``good`` (null: unlabelled).
+
+    Pages go down the tree as long as branches below them can still differ:
+    where all labels agree or are too few, the rest of a path is wildcards.
+    """
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    pages = pages.withColumn("_parts", parts).withColumn("template", F.lit(""))
-    for level in range(depth):
+    going, done, level = pages.withColumn("_parts", parts).withColumn("template", F.lit("")), [], 0
+    while True:
         segment = F.get("_parts", F.lit(level))
-        pages = pages.withColumn("_here", F.when(segment.rlike("[0-9]"), "*").otherwise(segment))
-        branches = pages.where("_here IS NOT NULL").groupBy("host", "template", "_here").agg(*_counts())
-        siblings = branches.groupBy("host", "template").agg(
-            F.sum("labelled").alias("all_labelled"), F.sum("n_good").alias("all_good")
+        going = going.withColumn("_here", F.when(segment.rlike("[0-9]"), "*").otherwise(segment))
+        branches = stored(going.where("_here IS NOT NULL").groupBy("host", "template", "_here").agg(*_counts()), "url_branches")
+        nodes = (
+            branches.groupBy("host", "template")
+            .agg(F.sum("labelled").alias("all_labelled"), F.sum("n_good").alias("all_good"))
+            .where((F.col("all_labelled") > min_labelled) & (F.col("all_good") > 0) & (F.col("all_good") < F.col("all_labelled")))
         )
         rest = F.col("all_labelled") - F.col("labelled")
-        rate = F.col("all_good") / F.nullif("all_labelled", F.lit(0))
+        rate = F.col("all_good") / F.col("all_labelled")
         gap = F.abs(F.col("n_good") / F.nullif("labelled", F.lit(0)) - (F.col("all_good") - F.col("n_good")) / F.nullif(rest, F.lit(0)))
         error = F.sqrt(rate * (1 - rate) * (1 / F.nullif("labelled", F.lit(0)) + 1 / F.nullif(rest, F.lit(0))))
         own = (
-            branches.join(siblings, ["host", "template"])
+            branches.join(nodes, ["host", "template"])
             .where((F.col("_here") != "*") & (F.col("labelled") >= min_labelled) & (gap > min_z * error))
             .select("host", "template", "_here", F.lit(True).alias("_own"))
         )
-        pages = stored(
-            pages.join(own, ["host", "template", "_here"], "left").withColumn(
-                "template",
-                F.when(F.col("_here").isNull(), F.col("template"))
-                .otherwise(F.concat("template", F.lit("/"), F.when(F.col("_own"), F.col("_here")).otherwise("*"))),
-            ).drop("_own", "_here"),
+        left = F.greatest(F.size("_parts") - level, F.lit(0))
+        below = F.concat("template", F.lit("/"), F.when(F.col("_own"), F.col("_here")).otherwise("*"))
+        going = stored(
+            going.join(nodes.select("host", "template", F.lit(True).alias("_open")), ["host", "template"], "left")
+            .join(own, ["host", "template", "_here"], "left")
+            .withColumn("_open", F.col("_open").isNotNull() & F.col("_here").isNotNull())
+            .withColumn("template", F.when(F.col("_open"), below).otherwise(F.concat("template", F.repeat(F.lit("/*"), left))))
+            .drop("_own", "_here"),
             "url_level",
         )
-    return pages.drop("_parts")
+        done.append(going.where("NOT _open").drop("_open", "_parts"))
+        going, level = going.where("_open").drop("_open"), level + 1
+        if going.isEmpty():
+            return reduce(DataFrame.unionByName, done)
 
 
 def judge_urls(pages: DataFrame, rules, min_purity: float = MIN_PURITY, prior_pages: float = PRIOR_PAGES) -> DataFrame:

@@ -95,3 +95,11 @@ def test_small_bad_section_of_a_large_host_is_blocked(spark):
     rows = [(k, f"http://site.test/{'abcdefghij'[k % 10]}{'abcdefghij'[k // 10 % 10]}/page", k % 100 != 7) for k in range(2000)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, good boolean")
     assert all((r.verdict == "block") == (r.page_id % 100 == 7) for r in judge_urls(pages, ()).collect())
+
+
+def test_deep_branches_are_told_apart(spark):
+    """Made-up paths that differ in their fifth segment alone."""
+    rows = [(k, f"http://site.test/a/b/{k}/c/{'bad' if k % 2 else 'fine'}/{k}", k % 2 == 0) for k in range(100)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, good boolean")
+    got = {r.page_id: r for r in judge_urls(pages, ()).collect()}
+    assert all(got[k].verdict == ("block" if k % 2 else "allow") for k in got) and got[1].template == "/*/*/*/*/bad/*"
