@@ -29,7 +29,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 20_000
 LANDING = 18
 
-UNITS = "doc_id bigint, source string, size bigint, extra int, chance double"
+UNITS = "doc_id bigint, source string, size bigint, row bigint, extra int, chance double"
 
 
 def source_targets(sizes: list[tuple[str | None, int]], weights=WEIGHTS, epochs: int = MAX_EPOCHS) -> dict:
@@ -103,15 +103,15 @@ def settle(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, last:
 
 def _settle_group(last: bool):
     def run(key: tuple[pa.Scalar, ...], units: pa.Table) -> pa.Table:
-        units = units.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        units = units.sort_by([("size", "descending"), ("doc_id", "ascending"), ("row", "ascending")])
         rng = np.random.default_rng(zlib.crc32(repr([k.as_py() for k in key]).encode()))
         chance = settle(units["chance"].to_numpy(), units["size"].to_numpy().astype(float), rng, last)
-        return units.select(["doc_id", "source", "size", "extra"]).append_column("chance", pa.array(chance))
+        return units.select(["doc_id", "source", "size", "row", "extra"]).append_column("chance", pa.array(chance))
 
     return run
 
 
-def mix_sources(docs: DataFrame, weights=WEIGHTS, epochs: int = MAX_EPOCHS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights=WEIGHTS, epochs: int = MAX_EPOCHS, row_key: str | None = None) -> DataFrame:
     """How often every document enters the mix.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are
@@ -119,12 +119,14 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, epochs: int = MAX_EPOCHS) -> D
     null), ``source_size``, ``target``, ``copies`` (0 to ``epochs``) and
     ``taken`` (copies times size). A null source is a source of its own;
     documents without words take part in the balance of documents. The
-    choice depends on ids and sizes alone, so reruns agree.
+    choice depends on ids and sizes alone, so reruns agree. ``row_key`` names a
+    bigint column that is returned too, to find rows without an id of their own.
     """
     spark = docs.sparkSession
+    row = F.col(row_key) if row_key else F.lit(None).cast("bigint")
     sized = stored(
-        docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n"))
-        .select("doc_id", "source", F.coalesce("n", F.lit(0)).alias("size")),
+        docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n"), row.alias("row"))
+        .select("doc_id", "source", F.coalesce("n", F.lit(0)).alias("size"), "row"),
         "mix_sizes",
     )
     # One row for each source.
@@ -156,5 +158,6 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, epochs: int = MAX_EPOCHS) -> D
     return (
         mixed.withColumnRenamed("source", "_source")
         .join(plan.select("source", "source_size", "target"), F.col("_source").eqNullSafe(F.col("source")))
-        .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+                *([F.col("row").alias(row_key)] if row_key else []))
     )

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from nextproduct.llm import cube_mix, slots, token_files
 from tests.llm.rows import ODD_TEXTS, no_docs, odd_docs
 
@@ -42,6 +43,15 @@ def test_mix_meets_targets_in_blocks_too(spark, monkeypatch):
     assert results[0] == results[1]
 
 
+def test_mixed_rows_need_no_id_of_their_own(spark):
+    rows = [(None if k % 2 else k % 10, " w" * (1 + k % 37), "abc"[k % 3]) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    targets = cube_mix.source_targets([(s, sum(len(t) // 2 for _, t, x in rows if x == s)) for s in "abc"])
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    for s in "abc":
+        assert sum(len(r.text) // 2 for r in mixed if r.source == s) == pytest.approx(targets[s], rel=0.01)
+
+
 def test_shards_are_near_equal_and_gapless(spark):
     rng = np.random.default_rng(9)
     docs = spark.createDataFrame([(k, "é" * int(rng.integers(0, 300))) for k in range(3000)], "doc_id bigint, text string")
