@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from nextproduct.llm.cube_mix import mix_sources
 from nextproduct.llm.decontaminate import judge_contamination
 from nextproduct.llm.digest_index import mark_copies
+from nextproduct.llm.filter_audit import audit_filters, text_failures, with_copy_failure
 from nextproduct.llm.license_scan import scan_licences
 from nextproduct.llm.line_crf import fit_quality, score_quality
 from nextproduct.llm.order_minhash import near_classes
+from nextproduct.llm.repeated_passages import remove_repeats
 from nextproduct.llm.severity import fit_severity, score_severity
 from nextproduct.llm.slots import assign_shards
+from nextproduct.llm.token_alignment import align_tokens
 from nextproduct.llm.token_files import TOKENIZER_FILE, token_index, write_tokens
 from nextproduct.llm.url_templates import judge_urls
 from nextproduct.session import work_dir
@@ -122,3 +125,33 @@ def score_document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = fit_severity(docs, read_table(spark, tables_dir, "labels"))
     return score_severity(docs, model).select("doc_id", "severity", "toxic_probability", "toxic")
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def flag_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The filters A to E that each document fails, with its source and labels.
+
+    Documents without labels have null ones; of several labels for one id,
+    1 wins.
+    """
+    known = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    text = F.coalesce("text", F.lit(""))
+    flags = [failed.alias(letter) for letter, failed in text_failures(F.col("text")).items()]
+    flagged = docs.select("doc_id", F.col("source").alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"), *flags)
+    return with_copy_failure(flagged).join(known, "doc_id", "left")
+
+
+def audit_document_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in all of their orders."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return audit_filters(flag_failures(docs, labels), "ABCDE")
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
