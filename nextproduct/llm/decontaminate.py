@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from nextproduct.llm.common import WORD_BYTES, process_cache, stored, words_of
 
 WINDOW = 13
-#: Benchmark text held by one automaton; a larger benchmark is scanned in
-#: several passes, each over items of about this many characters.
-AUTOMATON_CHARS = 50_000_000
+#: Benchmark text held by one automaton, which takes about 56 bytes for each
+#: character in every worker; a larger benchmark is scanned in several passes,
+#: each over items of about this many characters.
+AUTOMATON_CHARS = 2_000_000
 
 RUN = "struct<item_id:bigint,first_word:bigint,last_word:bigint,start:bigint,end:bigint>"
 FOUND = f"struct<n_words:bigint,runs:array<{RUN}>>"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextproduct.llm.common import labelled_sample
-from nextproduct.llm.text_arrays import span_hashes, word_spans
+from nextproduct.llm.text_arrays import slices, span_hashes, word_spans
 
 #: The model is fitted on at most this many labelled documents, none longer
 #: than this many characters.
@@ -164,6 +164,6 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for better text; a null text counts as empty."""
 
     def quality(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([field.quality(texts[k : k + 500].tolist()) for k in range(0, len(texts), 500)] or [[]]))
+        return pd.Series(np.concatenate([field.quality(texts[part].tolist()) for part in slices(texts.str.len())] or [[]]))
 
     return docs.withColumn("score", F.pandas_udf(quality, "double")(F.coalesce("text", F.lit(""))))

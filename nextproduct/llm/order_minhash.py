@@ -24,11 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextproduct.llm.common import stored
-from nextproduct.llm.text_arrays import mix, word_hashes
+from nextproduct.llm.text_arrays import mix, slices, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -132,8 +133,8 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, min_similarity: float = M
 def _sketch_batches(sketches: int, kept: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for rows in slices(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 words = word_hashes(part.column(1).to_pylist())
                 shingles = [labelled_shingles(w) for w in words]
                 yield pa.RecordBatch.from_arrays([

@@ -8,17 +8,30 @@ from nextproduct.llm.common import WORD_BYTES, process_cache
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+#: Text measured at once, and the powers that a worker keeps for it.
+SLICE_CHARS = 1 << 20
+KEPT_POWERS = 1 << 21
+
+
+def slices(lengths: np.ndarray, limit: int = SLICE_CHARS) -> list[slice]:
+    """Neighbouring texts of together about ``limit`` characters; a longer one is alone or last."""
+    if not len(lengths):
+        return []
+    ends = np.cumsum(np.asarray(lengths, np.int64) + 64)
+    cuts = np.flatnonzero(np.diff((ends - lengths) // limit)) + 1
+    return [slice(a, b) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(lengths)])]
 
 
 def _powers(n: int, base: np.uint64) -> np.ndarray:
-    """At least ``n`` powers of ``base``, kept for the next call."""
+    """At least ``n`` powers of ``base``, kept for the next call unless they are many."""
     cache = process_cache()
     held = cache.get(("powers", int(base)))
     if held is None or len(held) < n:
         size = 1 << max(16, n.bit_length())
         with np.errstate(over="ignore"):
             held = np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, base, np.uint64))])
-        cache["powers", int(base)] = held
+        if size <= KEPT_POWERS:
+            cache["powers", int(base)] = held
     return held
 
 

@@ -80,13 +80,52 @@ def test_odd_rows(spark):
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
 def test_chunked_encoding_equals_whole_texts():
-    encoder = token_files.ChunkEncoder(TOKENIZER, remembered=5)
+    encoder = token_files.ChunkEncoder(TOKENIZER, remembered_bytes=2000)
     texts = [t or "" for t in ODD_TEXTS] + [
         "plain words, it's fine", "two  spaces", "line\n next", "trail ", " lead", "a \n b", "x\u00a0y z", "don't 've 12 3a <|endoftext|> end",
         "tab\t x", "a\u2003 b", "ends\n", "1,000 .5 ... !?", "Ġ odd Ġb", "a\nb c\n\nd e", "x a.\nB,c d-e f_g 1a2 h$$$ |1| i!\n2 é.ß\nñ n't ʼn z",
     ]
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(TOKENIZER)
+    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     for _ in range(2):
-        assert encoder.encode(texts) == [encoder.whole(t) for t in texts]
+        assert encoder.encode(texts) == expected
+        assert [encoder.encode([t])[0] for t in texts] == expected
+        assert encoder.held_bytes < 4000
+
+
+def pipeline_tables(spark, folder, docs):
+    """Small made-up tables beside ``docs``; short texts count as good."""
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(4, 1, 0), (5, 1, 1), (5, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, "one two three four"), (2, None)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    """Null and repeated ids, repeated rows, and columns named like the operators' own."""
+    schema = "doc_id bigint, text string, source string, score string, n_words string"
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(k, t, "a", "mine", "too") for k, t in enumerate(ODD_TEXTS)]
+    rows += [(50, text, "a", "mine", "too"), (50, "quite another text", "a", "mine", "too"), (None, text + " end", None, "mine", "too"),
+             (None, None, None, "mine", "too"), (7, "twice the same", "a", "mine", "too"), (7, "twice the same", "a", "mine", "too")]
+    tables = pipeline_tables(spark, tmp_path / "odd", spark.createDataFrame(rows, schema))
+    docs, kept = spark.read.parquet(f"{tables}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept[name] = stage(spark, docs, tables)
+        assert kept[name].columns == docs.columns and kept[name].where("score = 'mine' AND n_words = 'too'").count() == kept[name].count()
+    texts = [r.text for r in kept["near_copies"].collect()]
+    assert len({t for t in texts if t in (text, text + " end")}) == 1 and "quite another text" in texts
+    assert texts.count("twice the same") == 1 and sum(not (t or "").strip() for t in texts) == 1
+    assert kept["decontamination"].count() == len(rows) - 1
+    sharded = corpus_pipeline.run(spark, tables)
+    assert sharded.count() > 0 and set(docs.columns) < set(sharded.columns)
+
+
+def test_pipeline_on_no_rows(spark, tmp_path):
+    tables = pipeline_tables(spark, tmp_path / "none", no_docs(spark))
+    assert corpus_pipeline.run(spark, tables).count() == 0
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
