@@ -16,18 +16,24 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextproduct.llm.common import process_cache
+from nextproduct.llm.text_arrays import slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 STRIPE_BYTES = 64 * 1024 * 1024
-#: Distinct chunks of text whose ids a worker remembers before it starts anew.
-REMEMBERED_CHUNKS = 3_000_000
+#: Memory in which a worker keeps the ids of chunks it has met, and what a chunk
+#: takes there besides its characters.
+REMEMBERED_BYTES = 48 << 20
+CHUNK_BYTES = 190
+#: New chunks encoded in one piece.
+JOINED_CHUNKS = 200
 
-_AMBIGUOUS = re.compile(r"\s |\s\Z|\A\s")
+_AMBIGUOUS = r"\s |\s\Z|\A\s"
 
 
 class ChunkEncoder:
@@ -36,40 +42,47 @@ class ChunkEncoder:
     The tokenizer's split pattern never lets a token run from a non-space
     character into white space, so a text may be cut before every single
     space between two non-space characters and the pieces encoded on their
-    own. Texts with any other spacing before a space are encoded whole.
+    own. Texts with any other spacing before a space, and those that hold the
+    name of a special token, are encoded whole.
     """
 
-    def __init__(self, path: str, remembered: int = REMEMBERED_CHUNKS):
+    def __init__(self, path: str, remembered_bytes: int = REMEMBERED_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.remembered = remembered
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cannot_split = re.compile("|".join([_AMBIGUOUS, *special]))
+        self.remembered_bytes, self.held_bytes = remembered_bytes, 0
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks, each with the space before it, many at a time."""
-        for k in range(0, len(chunks), 2000):
-            part = chunks[k : k + 2000]
-            raw = self.whole(" " + " ".join(part))
-            at = np.flatnonzero(self.opens[np.frombuffer(raw, "<u4")])
-            ends = [*(at[1:] * 4).tolist(), len(raw)]
-            self.known.update(zip(part, (raw[i:j] for i, j in zip((at * 4).tolist(), ends))))
+    def _learn(self, needed: set[str]) -> None:
+        """Encode the chunks not met before, each with the space before it.
+
+        When they no longer fit, only the chunks needed now are kept.
+        """
+        new = list(needed - self.known.keys())
+        size = sum(map(len, new)) + CHUNK_BYTES * len(new)
+        if self.held_bytes + size > self.remembered_bytes:
+            self.known = {c: self.known[c] for c in needed & self.known.keys()}
+            self.held_bytes = sum(map(len, self.known)) + CHUNK_BYTES * len(self.known)
+        self.held_bytes += size
+        parts = [new[k : k + JOINED_CHUNKS] for k in range(0, len(new), JOINED_CHUNKS)]
+        for part, encoded in zip(parts, self.tokenizer.encode_batch_fast([" " + " ".join(p) for p in parts], add_special_tokens=False)):
+            ids = np.array(encoded.ids, dtype="<u4")
+            raw, at = ids.tobytes(), np.flatnonzero(self.opens[ids]) * 4
+            self.known.update(zip(part, (raw[i:j] for i, j in zip(at.tolist(), [*at[1:].tolist(), len(raw)]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        pieces = [None if not t or _AMBIGUOUS.search(t) else t.split(" ") for t in texts]
-        new = set().union(*(p[1:] for p in pieces if p)) - self.known.keys()
-        self._learn(list(new))
+        pieces = [None if not t or self.cannot_split.search(t) else t.split(" ") for t in texts]
+        self._learn(set().union(*(p[1:] for p in pieces if p)))
         known = self.known
         return [
             self.whole(t) if p is None else self.whole(p[0]) + b"".join([known[c] for c in p[1:]])
@@ -91,8 +104,8 @@ def _tokenise(path: str, end_id: int):
             cache["encoder", path] = ChunkEncoder(path)
         encoder = cache["encoder", path]
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
+            for rows in slices(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 ids = encoder.encode([t or "" for t in part.column(2).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), _token_lists([r + end for r in ids]).cast(pa.list_(pa.int32()))],
