@@ -1,16 +1,18 @@
 """Approximate counting for inputs too large to count exactly.
 
-Frequent transitions use per-partition pruning in the manner of lossy
-counting: each task counts its own rows and keeps only combinations above
-``epsilon`` of its level total before the shuffle. A dropped combination
-loses at most epsilon x (that task's level total), so summed over all tasks
-an estimate is low by at most epsilon x T, and every combination with a
-count above epsilon x T survives somewhere.
+Frequent transitions are counted in a table of fixed size in each task. When it
+is full, all counts fall together until the rare ones are gone, and only what
+makes up more than half of ``epsilon`` of a task's level is shuffled. Each of the two
+takes at most epsilon / 2 of a task's rows from a count, so summed over all tasks
+an estimate is low by at most epsilon x T, T being the level total, and every
+combination with a count above that is listed.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,29 +32,41 @@ PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def _prune_partition(epsilon: float):
+def drop_rare(held: Counter, capacity: int) -> Counter:
+    """At most ``capacity`` combinations of a level: all counts fall by the largest count that has no place.
+
+    Over a whole task this takes at most 1 / (capacity + 1) of its rows from
+    any count, however often it happens.
+    """
+    if len(held) <= capacity:
+        return held
+    least = sorted(held.values(), reverse=True)[capacity]
+    return Counter({key: n - least for key, n in held.items() if n > least})
+
+
+def _count_partition(epsilon: float):
+    capacity = math.ceil(2 / epsilon)
+
     def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        part["_key"] = part["prefix"].map(lambda a: tuple(a) if a is not None else ())
-        counts = part.groupby(["level", "_key", "next_product"], dropna=False).size().rename("n_part").reset_index()
-        totals = counts.groupby("level")["n_part"].transform("sum")
-        kept = counts[counts["n_part"] > epsilon * totals]
-        yield pd.DataFrame({
-            "level": kept["level"].astype("int32"),
-            "prefix": kept["_key"].map(list),
-            "next_product": kept["next_product"],
-            "n_part": kept["n_part"].astype("int64"),
-        })
+        held: dict[int, Counter] = {}
+        rows = Counter()
+        for batch in batches:
+            rows.update(batch["level"].tolist())
+            for level, part in batch.groupby("level"):
+                counts = held.setdefault(int(level), Counter())
+                counts.update(zip(map(tuple, part["prefix"]), part["next_product"]))
+                if len(counts) > 2 * capacity:
+                    held[int(level)] = drop_rare(counts, capacity)
+        kept = [(level, list(prefix), product, n) for level, counts in held.items()
+                for (prefix, product), n in drop_rare(counts, capacity).items() if n > epsilon / 2 * rows[level]]
+        yield pd.DataFrame(kept, columns=PARTIAL_SCHEMA.fieldNames())
 
     return run
 
 
 def approx_transition_counts(keys: DataFrame, epsilon: float = 0.0005) -> DataFrame:
     """Estimated counts of the frequent (level, prefix, next product) combinations."""
-    partial = keys.select("level", "prefix", "next_product").mapInPandas(_prune_partition(epsilon), PARTIAL_SCHEMA)
+    partial = keys.select("level", "prefix", "next_product").mapInPandas(_count_partition(epsilon), PARTIAL_SCHEMA)
     return partial.groupBy("level", "prefix", "next_product").agg(F.sum("n_part").alias("n_est"))
 
 

@@ -24,12 +24,19 @@ def _top_products(ranked: DataFrame, k: int, by=()) -> DataFrame:
     )
 
 
-def _score(evaluated: DataFrame, ranked: DataFrame, k: int, by=()) -> DataFrame:
-    """Attach matched/hit flags: the serving prefix is a key, and the target is in its top k."""
-    return evaluated.join(_top_products(ranked, k, by), [*by, "prefix"], "left").select(
-        "*",
-        F.col("_top").isNotNull().alias("matched"),
-        F.coalesce(F.array_contains("_top", F.col("target")), F.lit(False)).alias("hit"),
+def _count_hits(evaluated: DataFrame, ranked: DataFrame, k: int, group: str, by=()) -> DataFrame:
+    """Per ``group``: customers evaluated, those whose prefix is a key, and those whose target is in its top k.
+
+    Customers are counted by prefix and target before the lookup, so a prefix
+    that many of them share meets the matrix in a few rows.
+    """
+    asked = evaluated.groupBy(*{group, *by, "prefix", "target"}).agg(F.count(F.lit(1)).alias("_n"))
+    found = asked.join(_top_products(ranked, k, by), [*by, "prefix"], "left")
+    total = lambda condition: F.sum(F.when(condition, F.col("_n")).otherwise(0))
+    return found.groupBy(group).agg(
+        F.sum("_n").alias("evaluated"),
+        total(F.col("_top").isNotNull()).alias("matched"),
+        total(F.array_contains("_top", F.col("target"))).alias("hits"),
     )
 
 
@@ -46,11 +53,7 @@ def holdout_hit_rate(histories: DataFrame, k: int = 5, config: RecommenderConfig
         (F.size("history") + 1).cast("int").alias("level"),
         F.array_compact(F.slice("history", 1, config.serving_prefix)).alias("prefix"),
     )
-    return _score(evaluated, ranked, k).groupBy("level").agg(
-        F.count(F.lit(1)).alias("evaluated"),
-        F.sum(F.col("matched").cast("bigint")).alias("matched"),
-        F.sum(F.col("hit").cast("bigint")).alias("hits"),
-    )
+    return _count_hits(evaluated, ranked, k, "level")
 
 
 def walk_forward_backtest(clean: DataFrame, months: list[dt.date], k: int = 5, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -83,11 +86,7 @@ def walk_forward_backtest(clean: DataFrame, months: list[dt.date], k: int = 5, c
     evaluated = hist.where(F.size("history") <= config.serving_prefix).select("round", "customer_id", "prefix").join(
         nxt, ["round", "customer_id"]
     )
-    per_round = _score(evaluated, ranked, k, by).groupBy("round").agg(
-        F.count(F.lit(1)).alias("evaluated"),
-        F.sum(F.col("matched").cast("bigint")).alias("matched"),
-        F.sum(F.col("hit").cast("bigint")).alias("hits"),
-    )
+    per_round = _count_hits(evaluated, ranked, k, "round", by)
     rounds = spark.range(1).select(F.explode(starts).alias("round"))
     zero = F.lit(0).cast("bigint")
     return rounds.join(per_round, "round", "left").select(

@@ -15,6 +15,7 @@ from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.functions.bands import band_of
 from nextproduct.functions.calendar import billing_months, month_start, shift_months
 from nextproduct.functions.text import alias_product
+from nextproduct.operators.joins import join_copied
 from nextproduct.session import materialize
 
 
@@ -62,13 +63,13 @@ def purchase_labels_wide(labels: DataFrame, products: DataFrame) -> DataFrame:
     ``products`` has the label products in a column ``product``; every one of
     them is a key, with 0 where the customer did not buy it.
     """
-    keys = products.agg(F.array_sort(F.collect_set("product"))).scalar()
+    keys = products.agg(F.array_sort(F.collect_set("product")).alias("_keys")).withColumn("_all", F.lit(1))
     per_customer = labels.groupBy("customer_id").agg(F.collect_list(F.struct("product", "purchases")).alias("_bought"))
     missing = F.transform(
         F.array_except("_keys", F.transform("_bought", lambda b: b["product"])),
         lambda k: F.struct(k.alias("product"), F.lit(0).cast("bigint").alias("purchases")),
     )
-    return per_customer.withColumn("_keys", keys).select(
+    return join_copied(per_customer.withColumn("_all", F.lit(1)), keys, ["_all"], "customer_id").select(
         "customer_id", F.map_from_entries(F.array_sort(F.concat("_bought", missing))).alias("bought")
     )
 
@@ -158,9 +159,15 @@ def with_band(df: DataFrame, column: str, cuts: list, out: str = "band") -> Data
 
 
 def bands_by_group(df: DataFrame, group: str, column: str, percentiles, out: str = "band") -> DataFrame:
-    """Band each value against exact percentile cuts of its own group."""
+    """Band each value against exact percentile cuts of its own group.
+
+    Each distinct value of a group is banded once and joined back on both
+    columns, so the rows of a large group spread over tasks by their values.
+    Rows without a group or a value get no band.
+    """
     cuts = exact_cuts(df, column, percentiles, (group,))
-    return df.join(cuts, group, "left").withColumn(out, band_of(column, F.coalesce("_cuts", F.array().cast("array<double>")))).drop("_cuts")
+    banded = df.select(group, column).distinct().join(cuts, group).select(group, column, band_of(column, "_cuts").alias(out))
+    return df.join(banded, [group, column], "left")
 
 
 def tenure_months(clean: DataFrame, as_of_year: int | None, as_of_month: int | None) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from nextproduct.config import DEFAULT_CONFIG, RecommenderConfig
 from nextproduct.functions.text import join_key
+from nextproduct.operators.joins import join_copied
 from nextproduct.session import materialize
 
 
@@ -95,10 +96,7 @@ def transition_shares(counts: DataFrame) -> DataFrame:
     """Share within the key and share among all other keys of the level."""
     popularity = product_popularity(counts)
     w = Window.partitionBy("level", "prefix")
-    scored = (
-        counts.withColumn("n_prefix", F.sum("n").over(w))
-        .join(popularity, ["level", "next_product"])
-    )
+    scored = join_copied(counts.withColumn("n_prefix", F.sum("n").over(w)), popularity, ["level", "next_product"], "prefix")
     rest = F.col("t") - F.col("n_prefix")
     return scored.select(
         "level", "prefix", "next_product", "n", "n_prefix", "p", "t",
@@ -123,20 +121,6 @@ def _catalogue_entry(p, product) -> Column:
     return F.concat(F.lpad((F.lit(LARGEST_COUNT) - p).cast("string"), 19, "0"), product)
 
 
-def _attach_catalogue(keyed: DataFrame, popularity: DataFrame, by=()) -> DataFrame:
-    """Add T and the level's products by popularity to every key.
-
-    There are few levels, so each level's row is copied and its keys are dealt
-    over the copies.
-    """
-    copies = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    levels = popularity.groupBy(*by, "level").agg(
-        F.sum("p").alias("t"), F.sort_array(F.collect_list(_catalogue_entry(F.col("p"), F.col("next_product")))).alias("catalogue")
-    ).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    dealt = keyed.withColumn("_copy", F.pmod(F.xxhash64("prefix"), F.lit(copies)).cast("int"))
-    return dealt.join(levels, [*by, "level", "_copy"]).drop("_copy")
-
-
 def _before(x: Column, y: Column) -> Column:
     """Order of two observed products of a key: tier, lift or share, n, name.
 
@@ -150,20 +134,21 @@ def _before(x: Column, y: Column) -> Column:
     return F.when(x["tier"] != y["tier"], x["tier"] - y["tier"]).when(by_lift != 0, by_lift).when(by_n != 0, by_n).otherwise(by_name)
 
 
-def rank_transitions(counts: DataFrame, checkpoint: bool = True, by=()) -> DataFrame:
-    """Full tiered ranking of every key: (level, prefix, ranked array).
+def compact_ranking(counts: DataFrame, by=()) -> tuple[DataFrame, DataFrame]:
+    """The ranking of every key without the products that never followed it.
 
-    ``ranked`` lists every product of the key's level with P >= 1 once, best
-    first, as structs of product, tier, n, share, rest_share and lift.
+    Returns the keys, each with ``lifted``, its products of tiers 1 and 2 in
+    order, and ``own``, those that followed no other key; and the levels, each
+    with the ``catalogue`` of all its products by popularity. Their size grows
+    with the transitions observed, not with keys times products.
     """
-    if checkpoint:
-        counts = materialize(counts)
     popularity = counts.groupBy(*by, "level", "next_product").agg(F.sum("n").alias("p"))
-    keyed = counts.join(popularity, [*by, "level", "next_product"]).groupBy(*by, "level", "prefix").agg(
+    levels = popularity.groupBy(*by, "level").agg(F.sort_array(F.collect_list(_catalogue_entry(F.col("p"), F.col("next_product")))).alias("catalogue"))
+    totals = popularity.groupBy(*by, "level").agg(F.sum("p").alias("t"))  # one row for each level
+    keyed = join_copied(counts, popularity, [*by, "level", "next_product"], "prefix").groupBy(*by, "level", "prefix").agg(
         F.collect_list(F.struct(F.col("next_product").alias("product"), "n", "p")).alias("seen"),
         F.sum("n").alias("n_prefix"),
-    )
-    keyed = _attach_catalogue(keyed, popularity, by)
+    ).join(F.broadcast(totals), [*by, "level"])
 
     big_n, big_t = F.col("n_prefix"), F.col("t")
 
@@ -179,34 +164,51 @@ def rank_transitions(counts: DataFrame, checkpoint: bool = True, by=()) -> DataF
             share.alias("share"), rest.alias("rest_share"), (share / rest).alias("lift"),
         )
 
+    keys = keyed.withColumn("_lifted", F.array_sort(F.transform(F.filter("seen", lambda x: x["n"] < x["p"]), tiered), _before)).select(
+        *by, "level", "prefix", F.transform("_lifted", scored).alias("lifted"),
+        F.transform(F.filter("seen", lambda x: x["n"] == x["p"]), lambda x: _filled(x["product"], x["n"], x["p"])).alias("own"),
+    )
+    return keys, levels
+
+
+def _filled(product, n, p) -> Column:
+    """A product of the popularity backfill, which has no scores."""
     none = F.lit(None).cast("double")
+    return F.struct(
+        F.lit(3).alias("tier"), product.alias("product"), n.alias("n"), p.alias("p"),
+        none.alias("share"), none.alias("rest_share"), none.alias("lift"),
+    )
 
-    def filled(product, n, p):
-        return F.struct(
-            F.lit(3).alias("tier"), product.alias("product"), n.alias("n"), p.alias("p"),
-            none.alias("share"), none.alias("rest_share"), none.alias("lift"),
-        )
 
-    def unseen(entry):
-        return filled(F.substring(entry, 20, 1 << 30), F.lit(0).cast("bigint"), F.lit(LARGEST_COUNT) - F.substring(entry, 1, 19).cast("bigint"))
+def full_ranking(keys: DataFrame, levels: DataFrame, by=()) -> DataFrame:
+    """Append to every key the products of its level that it does not rank yet, most popular first.
 
-    seen_entries = F.transform("seen", lambda x: _catalogue_entry(x["p"], x["product"]))
-    own = F.transform(F.filter("seen", lambda x: x["n"] == x["p"]), lambda x: filled(x["product"], x["n"], x["p"]))
+    Returns (level, prefix, ranked array): every product of the key's level
+    once, best first, as structs of product, tier, n, p, share, rest_share and
+    lift.
+    """
+    def unseen(entry):
+        return _filled(F.substring(entry, 20, 1 << 30), F.lit(0).cast("bigint"), F.lit(LARGEST_COUNT) - F.substring(entry, 1, 19).cast("bigint"))
 
     def more_popular(x, y):
         by_p = F.when(x["p"] > y["p"], -1).when(x["p"] < y["p"], 1).otherwise(0)
         return F.when(by_p != 0, by_p).when(x["product"] < y["product"], -1).when(x["product"] > y["product"], 1).otherwise(0)
 
+    copies = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seen_entries = F.transform(F.concat("lifted", "own"), lambda x: _catalogue_entry(x["p"], x["product"]))
     return (
-        keyed.withColumn("_lifted", F.array_sort(F.transform(F.filter("seen", lambda x: x["n"] < x["p"]), tiered), _before))
-        # Level products that do not follow the key, in popularity order.
+        join_copied(keys, levels, [*by, "level"], "prefix", copies=copies)
         .withColumn("_unseen", F.transform(F.array_except("catalogue", seen_entries), unseen))
-        .withColumn("_own", own)
-        .withColumn("_filled", F.when(F.size("_own") == 0, F.col("_unseen")).otherwise(F.array_sort(F.concat("_own", "_unseen"), more_popular)))
-        .select(*by, "level", "prefix", F.concat(F.transform("_lifted", scored), "_filled").alias("ranked"))
+        .withColumn("_filled", F.when(F.size("own") == 0, F.col("_unseen")).otherwise(F.array_sort(F.concat("own", "_unseen"), more_popular)))
+        .select(*by, "level", "prefix", F.concat("lifted", "_filled").alias("ranked"))
     )
 
 
+def rank_transitions(counts: DataFrame, checkpoint: bool = True, by=()) -> DataFrame:
+    """Full tiered ranking of every key, as :func:`full_ranking` returns it."""
+    return full_ranking(*compact_ranking(materialize(counts) if checkpoint else counts, by), by)
+
+
 def explode_ranked(ranked: DataFrame) -> DataFrame:
     """Long form of a ranked matrix: one row per key and product.
 
@@ -248,6 +250,14 @@ def matrix_wide(ranked: DataFrame) -> DataFrame:
     )
 
 
+def compact_matrix(keys: DataFrame, levels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A compact ranking as the matrix store keeps it: lists of each prefix, and the tail of each level."""
+    return (
+        keys.select("prefix", "level", F.transform("lifted", lambda r: r["product"]).alias("recommendations")),
+        levels.select("level", F.transform("catalogue", lambda entry: F.substring(entry, 20, 1 << 30)).alias("tail")),
+    )
+
+
 def backfill(ranked: DataFrame) -> DataFrame:
     """The popularity backfill of every key (tier 3), with its rank."""
     long = explode_ranked(ranked).where(F.col("tier") == 3)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextproduct.session import work_dir
 from nextproduct.sources import staging as G
-from nextproduct.sources.extract import parse_extract_lines
+from nextproduct.sources.extract import parse_extract_lines, parse_lines
 from nextproduct.sources.tables import read_table
 
 
@@ -16,12 +16,10 @@ def extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse all lines; write the staging and rejects tables; return staging."""
-    root = work_dir(spark, "ingest_extract")
-    staged, rejects = parse_extract_lines(extract_lines(spark, tables_dir))
-    G.write_file_partition(staged, f"{root}/staging")
-    G.write_file_partition(rejects, f"{root}/rejects")
-    return G.read_staging(spark, f"{root}/staging")
+    """Parse all lines once into a table of accepted and rejected ones; return those accepted."""
+    parsed = f"{work_dir(spark, 'ingest_extract')}/parsed"
+    G.write_file_partition(parse_lines(extract_lines(spark, tables_dir)), parsed)
+    return G.read_staging(spark, parsed)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +36,7 @@ def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = work_dir(spark, "ingest_restart")
     lines = extract_lines(spark, tables_dir)
-    paths = (f"{root}/staging", f"{root}/rejects", f"{root}/done")
+    paths = (f"{root}/parsed", f"{root}/done")
     G.ingest_by_file(lines, *paths, max_files=1)
     G.ingest_by_file(lines, *paths)
     return G.read_staging(spark, paths[0])

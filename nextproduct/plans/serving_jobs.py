@@ -16,7 +16,7 @@ from nextproduct.plans.history_jobs import histories, pad_history
 from nextproduct.session import materialize, work_dir
 from nextproduct.sources.export import dated_name, export_recommendations, read_export
 from nextproduct.sources.extract import extract_file_rows
-from nextproduct.sources.matrix_store import load_matrix, save_matrix, write_ranked
+from nextproduct.sources.matrix_store import load_matrix, publish_matrix, publish_ranking
 from nextproduct.sources.tables import read_table
 
 
@@ -82,14 +82,14 @@ def serving_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_serve(hist: DataFrame, out_root: str, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Train on ``hist``, write the matrix and the served rows, return the rows.
+    """Train on ``hist``, publish the matrix, write the served rows and return them.
 
     The histories are written once and read by both training and serving.
     """
     spark = hist.sparkSession
     hist = materialize(hist)
-    trained = write_ranked(R.train_ranked(hist, config), f"{out_root}/ranked")
-    save_matrix(R.matrix_wide(trained), f"{out_root}/matrix")
+    counts = materialize(R.transition_counts(R.transition_key(hist, config)))
+    trained = publish_ranking(*R.compact_ranking(counts), out_root)
     served_path = f"{out_root}/served"
     V.serve_ranked(hist, trained).write.mode("overwrite").parquet(served_path)
     return spark.read.parquet(served_path)
@@ -126,16 +126,20 @@ def knn_next_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def train_and_save(rows: DataFrame, matrix_path: str, config: RecommenderConfig = DEFAULT_CONFIG) -> None:
-    """Train the matrix on extract rows and save it at ``matrix_path`` for later scoring runs."""
-    hist = S.build_histories(clean_rows(rows, config), config)
-    save_matrix(R.matrix_wide(R.train_ranked(hist, config)), matrix_path)
+def train_and_save(rows: DataFrame, matrix_store: str, config: RecommenderConfig = DEFAULT_CONFIG) -> int:
+    """Train the matrix on extract rows and publish it in ``matrix_store`` for later scoring runs.
+
+    Returns the number of the new version.
+    """
+    counts = R.transition_counts(R.transition_key(S.build_histories(clean_rows(rows, config), config), config))
+    matrix, tails = R.compact_matrix(*R.compact_ranking(materialize(counts)))
+    return publish_matrix(matrix, matrix_store, tails)
 
 
-def score_files(spark: SparkSession, matrix_path: str, files_path: str, out_root: str, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Serve the customers of newly delivered CSV extract files from a saved matrix.
+def score_files(spark: SparkSession, matrix_store: str, files_path: str, out_root: str, config: RecommenderConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Serve the customers of newly delivered CSV extract files from the current matrix of a store.
 
     The export is written under ``out_root``; the served rows are returned.
     """
-    served, _ = score_subscriptions(extract_file_rows(spark, files_path), load_matrix(spark, matrix_path), out_root, config)
+    served, _ = score_subscriptions(extract_file_rows(spark, files_path), load_matrix(spark, matrix_store), out_root, config)
     return served

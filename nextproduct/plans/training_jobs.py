@@ -9,7 +9,7 @@ from nextproduct.config import DEFAULT_CONFIG
 from nextproduct.operators import ranking as R
 from nextproduct.plans.history_jobs import histories
 from nextproduct.session import materialize, work_dir
-from nextproduct.sources.matrix_store import load_matrix, save_matrix, write_ranked
+from nextproduct.sources.matrix_store import load_matrix, publish_matrix, publish_ranking
 
 
 def _counts(spark, tables_dir) -> DataFrame:
@@ -74,15 +74,13 @@ def rank_next_products(spark: SparkSession, tables_dir: str, level: int = 2, pre
 
 
 def train_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train all levels, write the stored-form matrix table, return the long form.
+    """Train all levels, publish the matrix, return the long form.
 
-    The ranking is written once; the matrix table and the returned rows are
-    both read from that copy.
+    The ranking is written once, without the backfill, which is added when it
+    is read.
     """
-    root = work_dir(spark, "train_matrix")
-    trained = write_ranked(ranked(spark, tables_dir), f"{root}/ranked")
-    save_matrix(R.matrix_wide(trained), f"{root}/matrix")
-    return R.explode_ranked(trained).drop("p")
+    keys, levels = R.compact_ranking(materialize(_counts(spark, tables_dir)))
+    return R.explode_ranked(publish_ranking(keys, levels, work_dir(spark, "train_matrix"))).drop("p")
 
 
 def matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,9 +94,9 @@ def matrix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the trained matrix twice to one table and read it back."""
-    path = f"{work_dir(spark, 'matrix_round_trip')}/matrix"
-    wide = R.matrix_wide(ranked(spark, tables_dir))
-    save_matrix(wide, path)
-    save_matrix(wide, path)
-    return load_matrix(spark, path)
+    """Publish the trained matrix twice in one store and read the current version back."""
+    store = f"{work_dir(spark, 'matrix_round_trip')}/matrix"
+    matrix, tails = R.compact_matrix(*R.compact_ranking(materialize(_counts(spark, tables_dir))))
+    for _ in range(2):
+        publish_matrix(matrix, store, tails)
+    return load_matrix(spark, store)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextproduct.operators.cleaning import SOURCE_ORDER, keep_last
 from nextproduct.sources.paths import child_names, exists
-from nextproduct.sources.extract import REJECT_SCHEMA, STAGING_SCHEMA, parse_extract_lines
+from nextproduct.sources.extract import STAGING_SCHEMA, parse_lines, split_outcomes
 
 
 def done_files(spark: SparkSession, done_path: str) -> set[str]:
@@ -28,22 +29,16 @@ def write_file_partition(df: DataFrame, path: str) -> None:
        .partitionBy("source_file").parquet(path))
 
 
-def ingest_files(lines: DataFrame, names: list[str], staging_path: str, rejects_path: str) -> None:
-    """Parse and write the given files in one job; their partitions are replaced."""
-    staged, rejects = parse_extract_lines(lines.where(F.col("source_file").isin(names)))
-    write_file_partition(staged, staging_path)
-    write_file_partition(rejects, rejects_path)
-
-
 def ingest_by_file(
-    lines: DataFrame, staging_path: str, rejects_path: str, done_path: str,
+    lines: DataFrame, parsed_path: str, done_path: str,
     max_files: int | None = None, files_per_job: int = 1,
 ) -> list[str]:
     """Ingest the files of ``lines`` in name order, skipping finished ones.
 
     Files go ``files_per_job`` at a time into one Spark job; they are marked
     done only after their rows are written, so a stop inside a job leaves
-    unmarked files whose partial partitions the next run replaces. Stops
+    unmarked files whose partial partitions the next run replaces. Accepted
+    and rejected lines go to one table, so lines are parsed once. Stops
     after ``max_files`` new files when given. Returns the files ingested by
     this call.
     """
@@ -55,17 +50,24 @@ def ingest_by_file(
         todo = todo[:max_files]
     for start in range(0, len(todo), files_per_job):
         group = todo[start:start + files_per_job]
-        ingest_files(lines, group, staging_path, rejects_path)
+        write_file_partition(parse_lines(lines.where(F.col("source_file").isin(group))), parsed_path)
         spark.createDataFrame([(g,) for g in group], "source_file string").write.mode("append").parquet(done_path)
     return todo
 
 
-def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:
-    return spark.read.schema(STAGING_SCHEMA).parquet(staging_path).select(*STAGING_SCHEMA.fieldNames())
+def _read_parsed(spark: SparkSession, parsed_path: str) -> DataFrame:
+    schema = StructType(list(STAGING_SCHEMA.fields)).add("reason", "string").add("fields", "integer")
+    return spark.read.schema(schema).parquet(parsed_path)
+
+
+def read_staging(spark: SparkSession, parsed_path: str) -> DataFrame:
+    """The accepted lines of a parsed table."""
+    return split_outcomes(_read_parsed(spark, parsed_path))[0]
 
 
-def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(rejects_path).select("source_file", "line_no", "reason", "fields")
+def read_rejects(spark: SparkSession, parsed_path: str) -> DataFrame:
+    """The rejected lines of a parsed table."""
+    return split_outcomes(_read_parsed(spark, parsed_path))[1]
 
 
 CURRENT_COLUMNS = (

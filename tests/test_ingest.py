@@ -88,15 +88,16 @@ def test_table_lines(spark, odd_dir):
 def test_restart_replaces_partial_file(spark, tmp_path):
     rows = [(f, n, bytearray(t.encode("latin-1"))) for f, n, t in CRAFTED]
     lines = _lines_df(spark, rows)
-    paths = (str(tmp_path / "staging"), str(tmp_path / "rejects"), str(tmp_path / "done"))
+    paths = (str(tmp_path / "parsed"), str(tmp_path / "done"))
     assert G.ingest_by_file(lines, *paths, max_files=1) == ["a.csv"]
     staged_b, _ = parse_extract_lines(lines.where(F.col("source_file") == "b.csv"))
     # An interrupted run left part of b.csv in staging without marking it done.
     G.write_file_partition(staged_b.where(F.col("line_no") == 3), paths[0])
     assert G.ingest_by_file(lines, *paths) == ["b.csv"]
     assert G.ingest_by_file(lines, *paths) == []
-    whole, _ = parse_extract_lines(lines)
+    whole, rejected = parse_extract_lines(lines)
     assert sorted(G.read_staging(spark, paths[0]).collect()) == sorted(whole.collect())
+    assert sorted(G.read_rejects(spark, paths[0]).collect()) == sorted(rejected.collect())
 
 
 def test_csv_reader_skips_long_lines(spark, tmp_path):
@@ -125,10 +126,11 @@ def test_csv_reader_keeps_file_order_across_splits(spark, tmp_path):
 def test_restart_with_several_files_per_job(spark, tmp_path):
     rows = [(f, n, bytearray(t.encode("latin-1"))) for f, n, t in CRAFTED]
     lines = _lines_df(spark, rows)
-    paths = (str(tmp_path / "staging"), str(tmp_path / "rejects"), str(tmp_path / "done"))
+    paths = (str(tmp_path / "parsed"), str(tmp_path / "done"))
     assert G.ingest_by_file(lines, *paths, files_per_job=2) == ["a.csv", "b.csv"]
-    whole, _ = parse_extract_lines(lines)
+    whole, rejected = parse_extract_lines(lines)
     assert sorted(G.read_staging(spark, paths[0]).collect()) == sorted(whole.collect())
+    assert sorted(G.read_rejects(spark, paths[0]).collect()) == sorted(rejected.collect())
 
 
 def test_quotes_open_a_field_only_at_its_start(spark):

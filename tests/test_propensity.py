@@ -32,3 +32,16 @@ def test_forest_finds_a_known_pattern_without_the_label_window(spark):
         assert (scores[k, "B"] > 0.5) == bool(k % 2) and (scores[k, "D"] > 0.5) == (not k % 2)
     # Customers who bought nothing in the window score like those who did.
     assert abs(scores[8, "D"] - scores[0, "D"]) < 1e-9
+
+
+def test_rare_products_score_above_zero_from_any_sample(spark):
+    """30 made-up buyers of B among 2,000 customers, all of whom had C."""
+    schema = "customer_id bigint, product string, purchases_before bigint, purchases_12m bigint, months_since_last int, bought bigint"
+    rows = [(k, "C" if k < 60 else "A", 1, 1, 3, 0) for k in range(2000)] + [(k, "B", 0, 0, None, 1) for k in range(30)]
+    training = spark.createDataFrame(rows, schema)
+    for max_customers in (20, 200, 5000):
+        scores = {r.customer_id: r.score for r in P.score_propensity(training, max_customers=max_customers).collect()}
+        assert all(s >= 0 for s in scores.values()) and scores[0] > 0
+        if max_customers > 20:
+            assert scores[0] > 5 * scores[1999]
+    assert {r.score for r in P.score_propensity(training, min_buyers=50).collect()} == {30 / 2000}

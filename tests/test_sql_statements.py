@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import diff, duckdb_over
 
-AREAS = ["extract", "history", "training", "serving", "feature", "ingest", "evaluation"]
+AREAS = ["extract", "history", "training", "serving", "feature", "ingest", "evaluation", "lifecycle"]
 CASES = [
     (area, name)
     for area in AREAS
