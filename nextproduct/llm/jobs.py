@@ -20,7 +20,7 @@ from nextproduct.llm.slots import assign_shards
 from nextproduct.llm.token_alignment import align_tokens
 from nextproduct.llm.token_files import TOKENIZER_FILE, token_index, write_tokens
 from nextproduct.llm.url_templates import judge_urls
-from nextproduct.session import work_dir
+from nextproduct.session import checkpoint_root, work_dir
 from nextproduct.sources.tables import read_table
 
 N_SHARDS = 16
@@ -54,10 +54,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages.withColumn("_doc", number).join(labels, "_doc", "left"), URL_RULES)
 
 
+def slot_maps(spark: SparkSession, corpus: str) -> str:
+    """Where the slot maps of a corpus are kept from run to run."""
+    return f"{checkpoint_root(spark)}/nextproduct/slot_maps/{corpus}"
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put all documents into shards of near equal bytes."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return assign_shards(docs, N_SHARDS).select(
+    return assign_shards(docs, N_SHARDS, slot_maps(spark, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version",
     )

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nextproduct.llm.common import stored
+from nextproduct.sources.paths import exists
 
 N_SLOTS = 8192
 
 SLOT_MAP = "version int, virtual_slot int, shard int"
+#: Shards whose loads differ by less than this share of their mean are left alone.
+TOLERANCE = 0.001
 
 
 def with_slot(docs: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
@@ -55,6 +57,8 @@ def rebalance(slot_map: dict[int, int], weights: dict[int, int], n_shards: int)
     weight = lambda slot: weights.get(slot, 0)
     load = {s: sum(map(weight, slots)) for s, slots in held.items()}
     mean = (sum(load.values()) + sum(map(weight, free))) / n_shards
+    if not free and all(held.values()) and max(load.values()) - min(load.values()) <= TOLERANCE * mean:
+        return slot_map
     for s, slots in held.items():
         for slot in sorted(slots, key=lambda x: (-weight(x), x)):
             if load[s] > mean and weight(slot):
@@ -82,33 +86,49 @@ def rebalance(slot_map: dict[int, int], weights: dict[int, int], n_shards: int)
     return {slot: s for s, slots in held.items() for slot in slots}
 
 
-def store_map(docs_session, slot_map: dict[int, int], version: int) -> DataFrame:
-    """Keep one version of the map as a table in the session's shared folder."""
+def latest_map(spark: SparkSession, maps: str, n_slots: int) -> tuple[int, dict[int, int]]:
+    """The newest stored version of the map and its number; 0 and nothing when there is none for so many slots."""
+    if not exists(spark, maps):
+        return 0, {}
+    stored = spark.read.schema(SLOT_MAP).parquet(maps)
+    version = stored.agg(F.max("version")).first()[0] or 0
+    slot_map = {r.virtual_slot: r.shard for r in stored.where(F.col("version") == version).collect()}  # one row for each slot
+    return version, slot_map if len(slot_map) == n_slots else {}
+
+
+def store_map(spark: SparkSession, maps: str, slot_map: dict[int, int], version: int) -> None:
+    """Add one version of the map to the table of all versions, in one file."""
     rows = [(version, slot, shard) for slot, shard in sorted(slot_map.items())]
-    return stored(docs_session.createDataFrame(rows, SLOT_MAP), "slot_map")
+    spark.createDataFrame(rows, SLOT_MAP).coalesce(1).write.mode("append").parquet(maps)
 
 
-def assign_shards(docs: DataFrame, n_shards: int, n_slots: int = N_SLOTS) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, maps: str, n_slots: int = N_SLOTS) -> DataFrame:
     """Add ``size``, ``text_crc32``, ``virtual_slot``, ``map_version``, ``shard`` and ``slot``.
 
-    Shards hold near equal bytes. ``slot`` numbers the documents of a shard
-    from 0 without gaps: virtual slots follow each other, and documents are
-    numbered inside theirs, so no task sorts a whole shard. Existing columns
+    Shards hold near equal bytes. The slot map is the newest one in the folder
+    ``maps``, edited where these documents put it out of balance; an edited map
+    is stored there as the next version. ``slot`` numbers the documents of a
+    shard from 0 without gaps: virtual slots follow each other, and documents
+    are numbered inside theirs, so no task sorts a whole shard. Existing columns
     of those names are replaced. An empty table gives an empty result.
     """
+    spark = docs.sparkSession
     docs = docs.drop("size", "text_crc32", "virtual_slot", "map_version", "shard", "slot")
     slotted = with_slot(docs, n_slots)
     # One row for each virtual slot, whose number is fixed.
     measured = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
-    slot_map = rebalance(first_map(n_slots, n_shards), {r.virtual_slot: r.bytes for r in measured}, n_shards)
+    version, before = latest_map(spark, maps, n_slots)
+    slot_map = rebalance(before or first_map(n_slots, n_shards), {r.virtual_slot: r.bytes for r in measured}, n_shards)
+    if slot_map != before:
+        version += 1
+        store_map(spark, maps, slot_map, version)
     count = {r.virtual_slot: r.n for r in measured}
-    version, rows, filled = 1, [], dict.fromkeys(range(n_shards), 0)
-    store_map(docs.sparkSession, slot_map, version)
+    rows, filled = [], dict.fromkeys(range(n_shards), 0)
     for slot, shard in sorted(slot_map.items()):
         if slot in count:
             rows.append((slot, version, shard, filled[shard]))
             filled[shard] += count[slot]
-    places = docs.sparkSession.createDataFrame(rows, "virtual_slot int, map_version int, shard int, before bigint")
+    places = spark.createDataFrame(rows, "virtual_slot int, map_version int, shard int, before bigint")
     inside = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32")
     return (
         slotted.withColumn("slot", F.row_number().over(inside) - 1)

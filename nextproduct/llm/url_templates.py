@@ -1,9 +1,9 @@
 """Judge pages by the path template their URL follows on its host.
 
 The paths of each host form a tree of segments. Going down, a segment that is
-variable (it holds a digit) becomes a wildcard, and a branch with hardly any
-labelled pages, or whose labelled pages look statistically like those of its
-siblings, merges into the wildcard as well. A template is rejected when the
+variable (it holds a digit) becomes a wildcard. Branches with alike labelled
+pages merge with each other, and a group of them that has hardly any labelled
+pages, or looks statistically like its siblings, merges into the wildcard. A template is rejected when the
 share of good pages among its labelled ones, smoothed towards the share of all
 labelled pages, is too low. Rules for hosts and path prefixes override that.
 """
@@ -21,6 +21,8 @@ from nextproduct.llm.common import ASCII_UPPER, stored
 MIN_LABELLED = 5
 #: Branches merge unless their good shares differ by this many standard errors.
 MIN_Z = 3.0
+#: Branches whose shares of good pages fall into the same band are alike.
+SHARE_BANDS = 4
 #: Labelled pages that the overall share counts for in a template's purity.
 PRIOR_PAGES = 10.0
 MIN_PURITY = 0.5
@@ -52,6 +54,38 @@ def _counts() -> list[Column]:
     return [F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled"), F.sum(F.col("good").cast("int")).alias("n_good")]
 
 
+def _halves() -> list[Column]:
+    """The labelled pages of each half: one sorts branches into groups, the other checks the groups."""
+    labelled, first = F.col("good").isNotNull(), F.pmod(F.xxhash64("page_id", "path"), F.lit(2)) == 0
+    return [
+        F.count_if(labelled & first).alias("sorted_by"), F.count_if(F.col("good") & first).alias("sorted_good"),
+        F.count_if(labelled & ~first).alias("checked"), F.count_if(F.col("good") & ~first).alias("checked_good"),
+    ]
+
+
+def distinct_branches(branches: DataFrame, nodes: DataFrame, min_labelled: int, min_z: float) -> DataFrame:
+    """The branches that do not merge into the wildcard, each with ``_name``, its part of the template.
+
+    Branches of a node with alike shares of good pages merge with each other
+    first, so that many small ones can stand out together. A group stands on its
+    own when its share differs from that of its siblings on pages that did not
+    decide who belongs to it. It is named by its branch if it has one only.
+    """
+    alike = F.least(F.floor(F.col("sorted_good") / F.col("sorted_by") * SHARE_BANDS), F.lit(SHARE_BANDS - 1))
+    banded = branches.where("_here != '*' AND sorted_by > 0").withColumn("_band", alike)
+    groups = banded.groupBy("host", "template", "_band").agg(
+        F.count(F.lit(1)).alias("_branches"), *[F.sum(c).alias(c) for c in ("labelled", "checked", "checked_good")]
+    ).join(nodes, ["host", "template"])
+    zero = F.lit(0)
+    rest = F.col("all_checked") - F.col("checked")
+    rate = F.col("all_checked_good") / F.nullif("all_checked", zero)
+    gap = F.abs(F.col("checked_good") / F.nullif("checked", zero) - (F.col("all_checked_good") - F.col("checked_good")) / F.nullif(rest, zero))
+    error = F.sqrt(rate * (1 - rate) * (1 / F.nullif("checked", zero) + 1 / F.nullif(rest, zero)))
+    apart = groups.where((F.col("labelled") >= min_labelled) & (gap > min_z * error)).select("host", "template", "_band", "_branches")
+    name = F.when(F.col("_branches") == 1, F.col("_here")).otherwise(F.format_string("{%d}", F.col("_band")))
+    return banded.join(apart, ["host", "template", "_band"]).select("host", "template", "_here", name.alias("_name"))
+
+
 def with_template(pages: DataFrame, min_labelled: int = MIN_LABELLED, min_z: float = MIN_Z) -> DataFrame:
     """Add ``template`` to pages that have ``host``, ``path`` and ``good`` (null: unlabelled).
 
@@ -63,29 +97,21 @@ def with_template(pages: DataFrame, min_labelled: int = MIN_LABELLED, min_z: flo
     while True:
         segment = F.get("_parts", F.lit(level))
         going = going.withColumn("_here", F.when(segment.rlike("[0-9]"), "*").otherwise(segment))
-        branches = stored(going.where("_here IS NOT NULL").groupBy("host", "template", "_here").agg(*_counts()), "url_branches")
+        branches = stored(going.where("_here IS NOT NULL").groupBy("host", "template", "_here").agg(*_counts(), *_halves()), "url_branches")
         nodes = (
             branches.groupBy("host", "template")
-            .agg(F.sum("labelled").alias("all_labelled"), F.sum("n_good").alias("all_good"))
-            .where((F.col("all_labelled") > min_labelled) & (F.col("all_good") > 0) & (F.col("all_good") < F.col("all_labelled")))
-        )
-        rest = F.col("all_labelled") - F.col("labelled")
-        rate = F.col("all_good") / F.col("all_labelled")
-        gap = F.abs(F.col("n_good") / F.nullif("labelled", F.lit(0)) - (F.col("all_good") - F.col("n_good")) / F.nullif(rest, F.lit(0)))
-        error = F.sqrt(rate * (1 - rate) * (1 / F.nullif("labelled", F.lit(0)) + 1 / F.nullif(rest, F.lit(0))))
-        own = (
-            branches.join(nodes, ["host", "template"])
-            .where((F.col("_here") != "*") & (F.col("labelled") >= min_labelled) & (gap > min_z * error))
-            .select("host", "template", "_here", F.lit(True).alias("_own"))
+            .agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "n_good", "checked", "checked_good")])
+            .where((F.col("all_labelled") > min_labelled) & (F.col("all_n_good") > 0) & (F.col("all_n_good") < F.col("all_labelled")))
         )
+        own = distinct_branches(branches, nodes, min_labelled, min_z)
         left = F.greatest(F.size("_parts") - level, F.lit(0))
-        below = F.concat("template", F.lit("/"), F.when(F.col("_own"), F.col("_here")).otherwise("*"))
+        below = F.concat("template", F.lit("/"), F.coalesce("_name", F.lit("*")))
         going = stored(
             going.join(nodes.select("host", "template", F.lit(True).alias("_open")), ["host", "template"], "left")
             .join(own, ["host", "template", "_here"], "left")
             .withColumn("_open", F.col("_open").isNotNull() & F.col("_here").isNotNull())
             .withColumn("template", F.when(F.col("_open"), below).otherwise(F.concat("template", F.repeat(F.lit("/*"), left))))
-            .drop("_own", "_here"),
+            .drop("_name", "_here"),
             "url_level",
         )
         done.append(going.where("NOT _open").drop("_open", "_parts"))

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nextproduct.llm import cube_mix, slots, token_files
@@ -52,10 +53,10 @@ def test_mixed_rows_need_no_id_of_their_own(spark):
         assert sum(len(r.text) // 2 for r in mixed if r.source == s) == pytest.approx(targets[s], rel=0.01)
 
 
-def test_shards_are_near_equal_and_gapless(spark):
+def test_shards_are_near_equal_and_gapless(spark, tmp_path):
     rng = np.random.default_rng(9)
     docs = spark.createDataFrame([(k, "é" * int(rng.integers(0, 300))) for k in range(3000)], "doc_id bigint, text string")
-    placed = slots.assign_shards(docs, 7).collect()
+    placed = slots.assign_shards(docs, 7, str(tmp_path / "maps")).collect()
     load = [sum(r["size"] for r in placed if r.shard == s) for s in range(7)]
     assert max(load) - min(load) < 0.01 * max(load)
     for s in range(7):
@@ -71,10 +72,22 @@ def test_growing_moves_slots_only_where_needed():
     assert set(after.values()) == set(range(8))
 
 
-def test_odd_rows(spark):
+def test_second_run_edits_the_stored_map(spark, tmp_path):
+    maps, text = str(tmp_path / "maps"), F.repeat(F.lit("x"), (F.col("doc_id") % 90).cast("int"))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    place = lambda df, n: {r.doc_id: (r.shard, r.map_version) for r in slots.assign_shards(df, n, maps, 512).collect()}
+    first, again = place(docs, 4), place(docs, 4)
+    assert again == first and {v for _, v in first.values()} == {1}
+    grown = place(docs, 5)
+    assert {v for _, v in grown.values()} == {2} and {s for s, _ in grown.values()} == set(range(5))
+    assert sum(grown[k][0] != first[k][0] for k in first) < 0.4 * len(first)
+    assert {r.version for r in spark.read.parquet(maps).collect()} == {1, 2}
+
+
+def test_odd_rows(spark, tmp_path):
     for docs in (odd_docs(spark), no_docs(spark)):
         assert cube_mix.mix_sources(docs).count() == docs.count()
-        placed = slots.assign_shards(docs, 16)
+        placed = slots.assign_shards(docs, 16, str(tmp_path / "maps"))
         assert placed.count() == docs.count() and placed.columns.count("size") == 1
 
 

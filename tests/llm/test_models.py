@@ -103,3 +103,20 @@ def test_deep_branches_are_told_apart(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, good boolean")
     got = {r.page_id: r for r in judge_urls(pages, ()).collect()}
     assert all(got[k].verdict == ("block" if k % 2 else "allow") for k in got) and got[1].template == "/*/*/*/*/bad/*"
+
+
+def test_alike_small_sections_are_judged_together(spark):
+    """A made-up host of 100 sections with 8 labelled pages each, every other section wholly bad."""
+    name = lambda k: "abcdefghij"[k % 10] + "abcdefghij"[k // 10 % 10]
+    rows = [(k, f"http://site.test/{name(k)}/page", k % 2 == 0) for k in range(800)]
+    got = judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, good boolean"), ()).collect()
+    right = sum((r.verdict == "block") == bool(r.page_id % 2) for r in got)
+    assert right == len(got) == 800
+
+
+def test_sections_without_a_pattern_stay_together(spark):
+    """Made-up labels that do not depend on the section; none may be blocked by chance."""
+    rng, name = random.Random(8), lambda k: "abcdefghij"[k % 10] + "abcdefghij"[k // 10 % 10]
+    rows = [(k, f"http://site.test/{name(k)}/page", rng.random() < 0.7) for k in range(800)]
+    got = judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, good boolean"), ()).collect()
+    assert {r.verdict for r in got} == {"allow"}
