@@ -78,7 +78,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row gets a place, whatever its id. Columns that already have the
     names of the new ones are replaced.
     """
-    return assign_shards(docs, jobs.N_SHARDS)
+    return assign_shards(docs, jobs.N_SHARDS, jobs.slot_maps(spark, "pipeline"))
 
 
 STAGES = [
