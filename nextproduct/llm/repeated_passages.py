@@ -112,10 +112,10 @@ def _report(block_no: int, block: Block, length: int, longer: int | None, shorte
     hashes, ids = hashes[order], block.ids[owner[order]]
     opens = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.empty(0, np.int64)
     closes = np.concatenate([opens[1:], [len(hashes)]])[: len(opens)] - 1
-    return pa.table({
-        "block": np.full(len(opens), block_no, np.int32), "hash": hashes[opens].view(np.int64),
-        "first_id": ids[opens], "last_id": ids[closes],
-    })
+    first, last = ids[opens], ids[closes]
+    if longer:  # it only matters whether they differ; small numbers shuffle in less space
+        first, last = np.full(len(opens), 2 * block_no), 2 * block_no + (first < last)
+    return pa.table({"block": np.full(len(opens), block_no, np.int32), "hash": hashes[opens].view(np.int64), "first_id": first, "last_id": last})
 
 
 def _cut(block: Block, window: int, marks: pa.Table) -> pa.Table:
