@@ -28,7 +28,7 @@ END_ID = 0
 STRIPE_BYTES = 64 * 1024 * 1024
 #: Memory in which a worker keeps the ids of chunks it has met, and what a chunk
 #: takes there besides its characters.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 144 << 20
 CHUNK_BYTES = 190
 #: New chunks encoded in one piece.
 JOINED_CHUNKS = 200
