@@ -44,6 +44,7 @@ def revenue_movements(rows: DataFrame, config: RecommenderConfig = DEFAULT_CONFI
     A subscription pays its price while it is active, else nothing: it can be
     new, returned, raised, lowered or lost. Active rows without a readable price
     are passed over. Copies of a line stand next to each other and move nothing.
+    Amounts are added as decimals, so their order does not matter.
     """
     price = T.parse_price("monthly_price")
     active = T.is_active_status("status", config.active_statuses)
@@ -62,7 +63,7 @@ def revenue_movements(rows: DataFrame, config: RecommenderConfig = DEFAULT_CONFI
         .when(F.col("now") > F.col("before"), "raised").otherwise("lowered")
     )
     return moved.groupBy("day", kind.alias("kind")).agg(
-        F.count(F.lit(1)).alias("movements"), F.sum(F.col("now") - F.col("before")).alias("amount")
+        F.count(F.lit(1)).alias("movements"), F.sum((F.col("now") - F.col("before")).cast("decimal(28,6)")).cast("double").alias("amount")
     )
 
 

@@ -17,7 +17,7 @@ moved AS (
 )
 SELECT day, CASE WHEN most = 0 THEN 'new' WHEN before = 0 THEN 'returned' WHEN now = 0 THEN 'lost'
                  WHEN now > before THEN 'raised' ELSE 'lowered' END AS kind,
-       count(*) AS movements, sum(now - before) AS amount
+       count(*) AS movements, CAST(sum(CAST(now - before AS DECIMAL(28,6))) AS DOUBLE) AS amount
 FROM moved WHERE now <> before GROUP BY ALL"""
 
 PRODUCT_RETENTION_SQL = f"""WITH last AS (
