@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nextproduct.session import materialize
 
 # Unicode white space, the no-break space included.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: A set of products is frequent when at least one basket in so many holds it.
 FREQUENT_ONE_IN = 200
 
