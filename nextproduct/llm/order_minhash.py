@@ -10,9 +10,14 @@ shingles.
 Groups of copies can be large, so a bucket of agreeing documents is not
 expanded into pairs at once. Every member is first compared with one anchor,
 the member that agrees with most other documents. Links are joined into classes
-by repeated joins, not on the driver. While a bucket holds several classes,
+by repeated joins, not on the driver. Where a bucket then holds several classes,
 more of its members become anchors and are compared with those of the other
-classes, until one class is left or every pair across classes was compared.
+classes; that settles all but large buckets.
+
+A large bucket that still holds several classes mostly owes its size to a passage
+that unrelated documents share. Its documents are grouped anew by their rarest
+shingles. Two similar texts always have one of these in common, while a passage
+that many share is never among them, unless it is nearly the whole text.
 """
 
 from __future__ import annotations
@@ -39,6 +44,8 @@ KEPT = 3
 BLOCK = 1 << 20
 #: 64-bit words of a profile; its hash ranges are the top ten bits.
 PROFILE_WORDS = 16
+#: Counters that tell rare shingles from frequent ones, each for a range of hashes.
+COUNTER_BITS = 20
 #: Anchors of a bucket in the first round after the classes are known, and how
 #: many times more there are after each further round.
 FIRST_ANCHORS = 64
@@ -101,7 +108,21 @@ def may_be_close(a: str, b: str, min_similarity: float) -> Column:
     """False where the profiles alone rule out that two texts are similar enough."""
     a, b = F.col(a), F.col(b)
     differ = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(1, PROFILE_WORDS + 1)), F.lit(0))
-    return differ <= (a[0] + b[0]) * ((1 - min_similarity) / (1 + min_similarity)) + 1e-6
+    most = (a[0] + b[0]) * ((1 - min_similarity) / (1 + min_similarity)) + 1e-6
+    return (F.abs(a[0] - b[0]) <= most) & (differ <= most)
+
+
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, min_similarity: float) -> tuple[np.ndarray, int]:
+    """The shingles by which a text finds similar ones, rarest first, and how many of them do for shorter texts.
+
+    Order the shingles of all texts alike, by ``counts`` of their hash range.
+    Similar texts share so many that the first one they share is among those
+    returned for the longer text, and among the leading ones of the shorter.
+    """
+    n = len(shingles)
+    needed = lambda share: int(np.ceil(share * n - 1e-6))
+    order = np.lexsort((shingles, counts[shingles >> np.uint64(64 - COUNTER_BITS)]))
+    return shingles[order[: n - needed(min_similarity) + 1]], n - needed(2 * min_similarity / (1 + min_similarity)) + 1
 
 
 def alignment_similarity(a: np.ndarray, b: np.ndarray, min_similarity: float = MIN_SIMILARITY) -> float:
@@ -176,17 +197,88 @@ def _pairs(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
+def _text_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and labelled shingles of (``doc_id``, ``text``), a bounded amount of text at a time."""
+    for batch in batches:
+        for rows in slices(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)):
+            part = batch.slice(rows.start, rows.stop - rows.start)
+            yield part.column(0), [labelled_shingles(w) for w in word_hashes(part.column(1).to_pylist())]
+
+
+def rare_buckets(texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(``doc_id``, ``key``, ``leads``) of the rarest shingles of ``texts``.
+
+    Of two similar texts, one has a key with ``leads`` that the other has too.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for _, shingles in _text_shingles(batches):
+            for x in shingles:
+                np.add.at(counts, (x >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["range", "n"])
+
+    counted = texts.select("doc_id", "text").mapInArrow(count, "range bigint, n bigint").groupBy("range").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)  # all that the driver holds, however many texts there are
+    counts[counted["range"].to_numpy()] = counted["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, shingles in _text_shingles(batches):
+            found = [(k, *rarest_shingles(x, shared.value, min_similarity)) for k, x in enumerate(shingles) if len(x)]
+            if found:
+                places, rare, leading = zip(*found)
+                sizes = [len(x) for x in rare]
+                yield pa.RecordBatch.from_arrays([
+                    ids.take(pa.array(np.repeat(places, sizes))),
+                    pa.array(np.concatenate(rare).view(np.int64)),
+                    pa.array(np.concatenate([np.arange(size) < n for size, n in zip(sizes, leading)])),
+                ], ["doc_id", "key", "leads"])
+
+    return texts.select("doc_id", "text").mapInArrow(keys, "doc_id bigint, key bigint, leads boolean")
+
+
+def _shared_keys(agreed: DataFrame, job: str) -> DataFrame:
+    """The rows whose ``key`` others have too, with the number of ``members``, written."""
+    sizes = agreed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return stored(agreed.join(sizes, "key"), job)
+
+
+#: A member that leads is an anchor in the round in which its place is reached.
+_PLACE_IN_BUCKET = "pmod(xxhash64(doc_id), 1073741824) / 1073741824 * members"
+
+
+def _unsettled(buckets: DataFrame, classes: DataFrame, met: int) -> DataFrame:
+    """Members, with their class, of buckets that hold several classes and anchors from place ``met`` on, written."""
+    classed = buckets.join(classes, "doc_id", "left").withColumns({"class_id": F.coalesce("class_id", "doc_id"), "place": F.expr(_PLACE_IN_BUCKET)})
+    mixed = classed.groupBy("key").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.max(F.when(F.col("leads"), F.col("place"))).alias("last")
+    ).where((F.col("low") < F.col("high")) & (F.col("last") >= met))
+    return stored(classed.join(mixed.select("key"), "key"), "near_waiting")
+
+
+def _met_across_classes(waiting: DataFrame, profiles: DataFrame, met: int, limit: int, min_similarity: float) -> DataFrame:
+    """Pairs of the anchors from place ``met`` to ``limit`` and members of other classes that may be close."""
+    parts = F.ceil(F.col("members") / BUCKET_PART).cast("int")
+    profiled = waiting.join(profiles, "doc_id")
+    anchors = profiled.where(F.col("leads") & (F.col("place") >= met) & (F.col("place") < limit)).select(
+        "key", *[F.col(c).alias(f"anchor_{c}") for c in ("doc_id", "class_id", "profile")], F.explode(F.sequence(F.lit(1), parts)).alias("part")
+    )
+    members = profiled.withColumn("part", F.pmod(F.xxhash64("key", "doc_id"), parts).cast("int") + 1)
+    apart = (F.col("class_id") != F.col("anchor_class_id")) & may_be_close("profile", "anchor_profile", min_similarity)
+    return members.join(anchors, ["key", "part"]).where(apart).select(*_pairs("doc_id", "anchor_doc_id")).distinct()
+
+
 def link_near_copies(sketched: DataFrame, texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(``doc_id``, ``class_id``) of every document that has a near copy.
 
     ``sketched`` has one row (``doc_id``, ``keys``, ``profile``) for each
     distinct text, ``texts`` the text of every document. At the end every two
-    documents that agree in a sketch are in one class or were compared, by
-    their texts unless their profiles already differ too much.
+    documents that agree in a sketch are in one class, or were compared by their
+    texts, or have profiles or rarest shingles that rule out a near copy.
     """
-    agreed = sketched.select("doc_id", F.explode("keys").alias("key"))
-    shared = agreed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    agreed = stored(agreed.join(shared, "key"), "near_buckets")
+    agreed = _shared_keys(sketched.select("doc_id", F.explode("keys").alias("key"), F.lit(True).alias("leads")), "near_buckets")
     reach = agreed.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     anchors = agreed.join(reach, "doc_id").groupBy("key").agg(F.max(F.struct("reach", "doc_id")).alias("best"))
     starred = agreed.join(anchors.select("key", F.col("best.doc_id").alias("anchor")), "key").where("doc_id != anchor")
@@ -197,29 +289,22 @@ def link_near_copies(sketched: DataFrame, texts: DataFrame, min_similarity: floa
     tested = stored(starred.where(may_be_close("profile_a", "profile_b", min_similarity)).select("a", "b"), "near_pairs")
     classes = connected_classes(_verified(tested, texts, min_similarity))
 
-    # A member is an anchor in the round in which its place reaches the limit.
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("members")
-    parts = F.ceil(F.col("members") / BUCKET_PART).cast("int")
-    waiting, limit = agreed, FIRST_ANCHORS
+    buckets, by_sketch, met, limit = agreed, True, 0, FIRST_ANCHORS
     while True:
-        classed = waiting.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        mixed = classed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-        classed = stored(classed.join(mixed.select("key"), "key"), "near_waiting")
-        if classed.isEmpty():
+        waiting = _unsettled(buckets, classes, met)
+        if waiting.isEmpty():
             return classes
-        profiled = classed.join(profiles, "doc_id")
-        anchors = profiled.where(place < limit).select(
-            "key", *[F.col(c).alias(f"anchor_{c}") for c in ("doc_id", "class_id", "profile")], F.explode(F.sequence(F.lit(1), parts)).alias("part")
-        )
-        members = profiled.withColumn("part", F.pmod(F.xxhash64("key", "doc_id"), parts).cast("int") + 1)
-        apart = (F.col("class_id") != F.col("anchor_class_id")) & may_be_close("profile", "anchor_profile", min_similarity)
-        met = members.join(anchors, ["key", "part"]).where(apart).select(*_pairs("doc_id", "anchor_doc_id")).distinct()
-        pairs = stored(met.join(tested, ["a", "b"], "left_anti"), "near_pairs")
+        if by_sketch and met:
+            held = stored(texts.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi"), "near_texts")
+            buckets = _shared_keys(rare_buckets(held, min_similarity).distinct(), "near_buckets")
+            by_sketch, met, limit = False, 0, FIRST_ANCHORS
+            continue
+        pairs = stored(_met_across_classes(waiting, profiles, met, limit, min_similarity).join(tested, ["a", "b"], "left_anti"), "near_pairs")
         links = _verified(pairs, texts, min_similarity).select("a", "b")
         if not links.isEmpty():
             classes = connected_classes(links.unionByName(classes.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))))
         tested = tested.unionByName(pairs)
-        waiting, limit = classed.where(place >= limit).drop("class_id"), limit * MORE_ANCHORS
+        met, limit = limit, limit * MORE_ANCHORS
 
 
 def connected_classes(links: DataFrame) -> DataFrame:

@@ -73,6 +73,47 @@ def test_families_joined_by_one_pair_are_one_class(spark):
     assert [len({got[k] for k in family}) for family in bridges] == [1] * 12
 
 
+def texts_around_a_passage(n, own_words, passage_words):
+    """Made-up texts that share one passage, and for every tenth a near copy."""
+    rng = random.Random(9)
+    passage, texts = [f"p{k}" for k in range(passage_words)], []
+    for k in range(n):
+        text = [f"w{rng.random()}" for _ in range(own_words)] + passage
+        texts.append(" ".join(text))
+        if k % 10 == 0:
+            texts.append(" ".join(text[:-3] + ["changed", "last", "words"]))
+    return texts
+
+
+def test_large_buckets_match_all_pairs(spark, monkeypatch):
+    """With few anchors, the rarest shingles have to find what is left."""
+    monkeypatch.setattr(M, "FIRST_ANCHORS", 1)
+    texts = made_up_corpus() + texts_around_a_passage(60, 60, 140)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in M.near_classes(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == classes_by_all_pairs(texts)
+
+
+def test_a_shared_passage_makes_no_large_group(spark):
+    """2,200 texts that share most of their words need about one comparison for each near copy."""
+    texts = texts_around_a_passage(2000, 50, 150)
+    buckets = M.rare_buckets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    leads = buckets.where("leads").select("key", buckets.doc_id.alias("a"))
+    pairs = leads.join(buckets, "key").where("a != doc_id").selectExpr("least(a, doc_id)", "greatest(a, doc_id)").distinct()
+    assert 200 <= pairs.count() < 2000
+
+
+def test_similar_texts_share_a_rare_shingle():
+    shingles = [M.labelled_shingles(w) for w in word_hashes(made_up_corpus())]
+    counts = np.random.default_rng(3).integers(0, 9, 1 << M.COUNTER_BITS)
+    rare = [M.rarest_shingles(x, counts, 0.8) for x in shingles]
+    for a in range(len(shingles)):
+        for b in range(len(shingles)):
+            common = len(np.intersect1d(shingles[a], shingles[b]))
+            if a != b and len(shingles[a]) <= len(shingles[b]) and common >= 0.8 * (len(shingles[a]) + len(shingles[b]) - common):
+                assert np.isin(rare[a][0][: rare[a][1]], rare[b][0]).any()
+
+
 def test_profiles_never_rule_out_close_texts():
     shingles = [M.labelled_shingles(w) for w in word_hashes(made_up_corpus()[:80])]
     profiles = [M.profile(x) for x in shingles]
