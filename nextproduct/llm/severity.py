@@ -1,10 +1,14 @@
 """Severity of toxic language by cumulative-link ordinal regression.
 
 Features are words and word beginnings that occur much more often in labelled
-toxic documents than in others. One weight vector is shared by all severity
-grades; each grade only adds a threshold: the probability of at least grade g
-is a logistic function of the weighted features minus the threshold of g. The
-result is the expected grade.
+toxic documents than in others, and the share of all words that have one. One
+weight vector is shared by all severity grades; each grade only adds a threshold:
+the probability of at least grade g is a logistic function of the weighted
+features minus the threshold of g. The result is the expected grade.
+
+Labels only tell toxic documents from others. Toxic ones are graded by how dense
+their marked words are, so a text does not become more severe by repeating itself
+or by going on about something else.
 """
 
 from __future__ import annotations
@@ -29,8 +33,8 @@ MAX_FEATURES = 3000
 MIN_SIGNIFICANCE = 18.0
 MIN_TOXIC_DOCS = 4
 BEGINNINGS = (4, 5, 6)
-#: Marked words that make a toxic document grade 2 and 3.
-GRADE_WORDS = (3, 8)
+#: Shares of the labelled toxic documents that are less dense than those of grade 2 and 3.
+GRADE_SHARES = (1 / 3, 2 / 3)
 STEPS = 400
 
 
@@ -43,23 +47,36 @@ def text_words(text: str | None) -> Counter:
     return Counter(w.decode("utf-8", "replace") for w in words_of(text))
 
 
+def marks_of(text: str | None, features) -> tuple[list[str], float]:
+    """The distinct ``features`` of a text, and the share of its words that have one."""
+    found, marked, total = set(), 0, 0
+    for word, n in text_words(text).items():
+        own = [f for f in word_features(word) if f in features]
+        found.update(own)
+        marked += n * bool(own)
+        total += n
+    return sorted(found), marked / max(total, 1)
+
+
+def density_feature(share):
+    """Density on a scale like that of the other features: 1 at about one marked word in 60."""
+    return np.log1p(100 * np.asarray(share, float))
+
+
 @dataclass
 class SeverityModel:
-    """Feature weights and the rising thresholds of grades 1, 2, ..."""
+    """Weights of the features and of density, and the rising thresholds of grades 1, 2, ..."""
 
     weights: dict[str, float]
+    density_weight: float
     thresholds: np.ndarray
 
     def grades(self, texts) -> np.ndarray:
         """Probability of at least grade 1, 2, ... for every text."""
         totals = []
         for text in texts:
-            found: Counter = Counter()
-            for word, n in text_words(text).items():
-                for f in word_features(word):
-                    if f in self.weights:
-                        found[f] += n
-            totals.append(sum(self.weights[f] * np.log1p(n) for f, n in found.items()))
+            found, share = marks_of(text, self.weights)
+            totals.append(sum(self.weights[f] for f in found) + self.density_weight * density_feature(share))
         return 1 / (1 + np.exp(np.clip(self.thresholds - np.array(totals)[:, None], -500, 500)))
 
 
@@ -102,7 +119,7 @@ def telling_features(sample: DataFrame) -> dict[str, float]:
     significance = 2 * (term(a, rate * n_toxic) + term(b, rate * (n - n_toxic)))
     counted = each.groupBy("feature").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
     telling = (
-        counted.where((a >= MIN_TOXIC_DOCS) & (a > 3 * rate * n_toxic))
+        counted.where((a >= MIN_TOXIC_DOCS) & (a * (n - n_toxic) > 3 * b * n_toxic))
         .withColumn("significance", significance).where(F.col("significance") >= MIN_SIGNIFICANCE)
         .orderBy(F.desc("significance"), "feature").limit(MAX_FEATURES)
     )
@@ -112,42 +129,36 @@ def telling_features(sample: DataFrame) -> dict[str, float]:
 def fit_severity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_chars: int = MAX_TRAINING_CHARS) -> SeverityModel:
     """Fit the model on a bounded sample of documents with a 0/1 ``toxic`` label.
 
-    Labels only say whether a document is toxic; how many marked words it has
-    makes it grade 1, 2 or 3.
+    Of the toxic ones, the third with the densest marked words is grade 3, the
+    next third grade 2 and the rest grade 1. Without any features, every
+    document gets the same low severity.
     """
     sample = stored(labelled_sample(docs, labels.select("doc_id", "toxic"), max_docs, max_chars), "severity_sample")
-    marks = telling_features(sample)
-    index = {f: k for k, f in enumerate(sorted(marks))}
+    index = {f: k for k, f in enumerate(sorted(telling_features(sample)))}
+    if not index:
+        return SeverityModel({}, 0.0, np.arange(4.0, 4.0 + len(GRADE_SHARES) + 1))
 
     def found(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for t in texts:
-            hits: Counter = Counter()
-            words = 0
-            for word, n in text_words(t).items():
-                own = [index[f] for f in word_features(word) if f in index]
-                words += n * bool(own)
-                hits.update(dict.fromkeys(own, n))
-            out.append((list(hits), list(hits.values()), words))
-        return pd.DataFrame(out, columns=["features", "counts", "words"])
-
-    find = F.pandas_udf(found, "struct<features:array<int>,counts:array<int>,words:int>")
-    rows = sorted(sample.select("doc_id", "toxic", find("text").alias("x")).collect(), key=lambda r: r.doc_id)
-    x = np.zeros((len(rows), len(index)))
+        marks = [marks_of(t, index) for t in texts]
+        return pd.DataFrame({"features": [[index[f] for f in own] for own, _ in marks], "share": [share for _, share in marks]})
+
+    find = F.pandas_udf(found, "struct<features:array<int>,share:double>")
+    rows = sorted(sample.select("doc_id", "toxic", find("text").alias("x")).collect(), key=lambda r: (r.doc_id, r.x.share))
+    x = np.zeros((len(rows), len(index) + 1))
     for k, r in enumerate(rows):
-        x[k, r.x.features] = np.log1p(r.x.counts)
-    grades = np.array([r.toxic * (1 + sum(r.x.words >= n for n in GRADE_WORDS)) for r in rows], int)
-    if not len(index):
-        return SeverityModel({}, np.arange(4.0, 4.0 + len(GRADE_WORDS) + 1))
-    weights, thresholds = fit_ordinal(x, grades, len(GRADE_WORDS) + 1)
-    return SeverityModel({f: float(weights[k]) for f, k in index.items()}, thresholds)
+        x[k, r.x.features] = 1
+    share, toxic = np.array([r.x.share for r in rows]), np.array([r.toxic for r in rows], int)
+    x[:, -1] = density_feature(share)
+    cuts = np.quantile(share[toxic == 1], GRADE_SHARES)
+    weights, thresholds = fit_ordinal(x, toxic * (1 + np.searchsorted(cuts, share)), len(cuts) + 1)
+    return SeverityModel({f: float(weights[k]) for f, k in index.items()}, float(weights[-1]), thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``severity``, the expected grade, ``toxic_probability`` and ``toxic``.
 
     A document is toxic when grade 1 or more is likelier than not. A null or
-    empty text has no features and so the lowest severity.
+    empty text has no features and counts like any text without marked words.
     """
 
     def severity(texts: pd.Series) -> pd.DataFrame:

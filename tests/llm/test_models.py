@@ -55,13 +55,37 @@ def test_severity_grades(spark):
         n = rng.choice([1, 4, 10]) if toxic else 0
         rows.append((k, " ".join(words + [rng.choice(["zorkish", "zorkling", "blargh"]) for _ in range(n)]), toxic, n))
     table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int, n int")
-    model = severity.fit_severity(table.where("doc_id % 2 = 0"), table)
+    model = severity.fit_severity(table.where("doc_id % 5 < 3"), table)
     assert (np.diff(model.thresholds) > 0).all()
-    scored = severity.score_severity(table.where("doc_id % 2 = 1").drop("toxic"), model).join(table.select("doc_id", "n"), ["doc_id", "n"]).collect()
-    assert all(r.toxic == (r.n > 0) for r in scored)
+    scored = severity.score_severity(table.where("doc_id % 5 >= 3").drop("toxic"), model).join(table.select("doc_id", "n"), ["doc_id", "n"]).collect()
+    assert all(r.toxic == (r.n > 0) for r in scored) and len({r.n for r in scored}) == 4
     by_n = {n: np.mean([r.severity for r in scored if r.n == n]) for n in {r.n for r in scored}}
     assert sorted(by_n, key=by_n.get) == sorted(by_n)
 
+    clean, insult = " ".join(f"w{k}" for k in range(60)), "zorkish blargh "
+    texts = [insult * 5 + clean, (insult * 5 + clean + " ") * 20, insult * 5 + clean * 20, clean * 20, insult + clean]
+    once, repeated, diluted, long_clean, mild = model.grades(texts).sum(1)
+    assert np.isclose(once, repeated, atol=0.05) and once > diluted and once > mild > 0.5 > long_clean
+
+
+def test_ordinal_fit_matches_plain_likelihood():
+    """No small step in any direction makes the made-up grades likelier."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 2))
+    grades = np.searchsorted([0.0, 1.0, 2.5], x @ [1.5, -0.5] + rng.logistic(size=400))
+    weights, cuts = severity.fit_ordinal(x, grades, 3, steps=3000)
+
+    def loss(w, c):
+        above = [[1.0] + [1 / (1 + np.exp(t - row @ w)) for t in c] + [0.0] for row in x]
+        return -np.mean([np.log(p[g] - p[g + 1]) for p, g in zip(above, grades)]) + 0.5e-3 * (w @ w)
+
+    best = loss(weights, cuts)
+    for k in range(5):
+        for step in (-0.05, 0.05):
+            moved = np.concatenate([weights, cuts])
+            moved[k] += step
+            assert loss(moved[:2], moved[2:]) > best
+
 
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(4, 1, 0), (5, 0, 1), (5, 0, 1), (None, None, None)], "doc_id bigint, quality int, toxic int")
