@@ -1,13 +1,15 @@
 """Find licence notices in documents.
 
 Short notices of each licence are templates, and each has a key phrase. A small
-positional index maps the rarest words of every key phrase, by their inverse
-document frequency in the whole corpus, to the places where templates have
-them. A document looks up those of every template whose words it has. Each
-occurrence votes for an alignment of a template with the document; an alignment
-with enough votes is a match when the template's key phrase stands at its
-place, word for word. Wherever a key phrase stands, its own words give enough
-votes. Everything runs as built-in expressions on one row at a time.
+positional index maps the rarest words of every notice and of its key phrase, by
+their inverse document frequency in the whole corpus, to the places where
+templates have them. A document looks up those of every template whose key phrase
+it may have. Each occurrence votes for an alignment of a template with the
+document; an alignment with enough votes is a match when the template's key
+phrase stands at its place, word for word. Wherever a key phrase stands, its own
+words give enough votes. The score then tells how much of the notice, weighted by
+the rarity of its words, stands around the phrase. Everything runs as built-in
+expressions on one row at a time.
 """
 
 from __future__ import annotations
@@ -43,11 +45,28 @@ TEMPLATES = (
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0", "cc by nc sa"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0", "cc by nc nd"),
     ("cc0", "dedicated to the public domain under cc0 1 0 universal", "public domain under cc0"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+            "distribute this software for any purpose with or without fee"),
+    ("epl", "made available under the terms of the eclipse public license 2 0", "eclipse public license"),
+    ("cddl", "subject to the terms of the common development and distribution license", "common development and distribution license"),
+    ("boost", "distributed under the boost software license version 1 0", "boost software license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable",
+             "in no event will the authors be held liable"),
+    ("ofl", "this font software is licensed under the sil open font license version 1 1", "sil open font license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license",
+             "gnu free documentation license"),
 )
 
 #: Votes an alignment needs, and so the words of a key phrase that are looked up.
 MIN_VOTES = 2
+#: Rarest words of the whole notice that are looked up besides.
+NOTICE_WORDS = 4
+#: Words that may stand between those of a notice without lowering the score.
+SLACK = 4
 
 
 def _array(values, kind: str = "string") -> Column:
@@ -99,7 +118,8 @@ def with_alignments(docs: DataFrame, weights: dict[str, float], templates, min_v
     for t, (_, notice, phrase) in enumerate(templates):
         needed = sorted(set(phrase.split()), key=lambda w: (-weights[w], w))[:min_votes]
         # A phrase with too few words of its own needs votes from the rest of its notice.
-        voting = needed if len(needed) == min_votes else sorted(set(notice.split()))
+        rare = sorted(set(notice.split()), key=lambda w: (-weights[w], w))
+        voting = sorted({*needed, *(rare[:NOTICE_WORDS] if len(needed) == min_votes else rare)})
         looked_up.append((needed, voting))
         for at, word in enumerate(notice.split()):
             if word in voting:
@@ -136,20 +156,30 @@ def with_alignments(docs: DataFrame, weights: dict[str, float], templates, min_v
     )
 
 
-def _template_labels(words: Column, aligned: Column, templates) -> Column:
-    """Labels of the templates whose key phrase stands where an alignment puts it."""
+def _matches(words: Column, aligned: Column, templates, weights: dict[str, float]) -> Column:
+    """(label, share) of the templates whose key phrase stands where an alignment puts it.
 
-    def label(a: Column) -> Column:
-        found = F.lit(None).cast("string")
+    The share is that of the notice's distinct words, by weight, that stand
+    where the notice would.
+    """
+
+    def match(a: Column) -> Column:
+        found = F.lit(None).cast("struct<label:string,share:double>")
         for t, (name, notice, phrase) in enumerate(templates):
-            key = phrase.split()
+            key, own = phrase.split(), sorted(set(notice.split()))
             offset = len(re.split(rf"\b{re.escape(phrase)}\b", notice)[0].split())
             at = a["at"] + offset
             there = F.when(at >= 0, F.slice(words, at + 1, len(key)) == _array(key))
-            found = F.when((a["t"] == t) & there, name).otherwise(found)
+            start = F.greatest(a["at"] - SLACK, F.lit(0))
+            around = F.slice(words, start + 1, a["at"] + len(notice.split()) + SLACK - start)
+            # Words that every document has weigh a little too, so no share is 0 / 0.
+            weight = {w: max(weights[w], 0.0) + 0.01 for w in own}
+            stands = sum((F.when(F.array_contains(around, w), weight[w]).otherwise(0.0) for w in own), F.lit(0.0))
+            share = F.least(stands / sum(weight.values()), F.lit(1.0))
+            found = F.when((a["t"] == t) & there, F.struct(F.lit(name).alias("label"), share.alias("share"))).otherwise(found)
         return found
 
-    return F.array_distinct(F.filter(F.transform(aligned, label), lambda x: x.isNotNull()))
+    return F.filter(F.transform(aligned, match), lambda x: x.isNotNull())
 
 
 def scan_licences(docs: DataFrame, templates=TEMPLATES, min_votes: int = MIN_VOTES) -> DataFrame:
@@ -158,8 +188,9 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, min_votes: int = MIN_VOT
     Adds ``n_words``, ``n_base`` (places of base phrases), ``first_word`` and
     ``last_word`` (their smallest and largest start, null without any),
     ``base_labels`` and ``labels`` (distinct, sorted, comma-joined) and
-    ``score``: 0 without a label, else a half plus half the share of labels
-    that a template confirms. A null or empty text has no words and no labels.
+    ``score``: 0 without a label, else a half plus half the share of its notice
+    that stands there, for the label with the most. A null or empty text has no
+    words and no labels.
     Existing columns of those names are replaced.
     """
     weights = licence_word_weights(docs, templates)
@@ -171,9 +202,9 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, min_votes: int = MIN_VOT
     )
     found = (
         with_alignments(based, weights, templates, min_votes)
-        .withColumn("_confirmed", _template_labels(words, F.col("_aligned"), templates))
+        .withColumn("_matches", F.when(F.size("_aligned") > 0, _matches(words, F.col("_aligned"), templates, weights)))
         .withColumn("_named", F.array_distinct("_base.label"))
-        .withColumn("_labels", F.array_union("_named", "_confirmed"))
+        .withColumn("_labels", F.array_union("_named", F.coalesce("_matches.label", F.array().cast("array<string>"))))
     )
     return found.withColumns({
         "n_words": F.size("_words").cast("bigint"),
@@ -182,5 +213,5 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, min_votes: int = MIN_VOT
         "last_word": F.array_max("_base.at").cast("bigint"),
         "base_labels": F.array_join(F.array_sort("_named"), ","),
         "labels": F.array_join(F.array_sort("_labels"), ","),
-        "score": F.when(F.size("_labels") > 0, 0.5 + 0.5 * F.size("_confirmed") / F.size("_labels")).otherwise(0.0),
-    }).drop("_words", "_base", "_aligned", "_confirmed", "_named", "_labels")
+        "score": F.when(F.size("_labels") > 0, 0.5 + 0.5 * F.coalesce(F.array_max("_matches.share"), F.lit(0.0))).otherwise(0.0),
+    }).drop("_words", "_base", "_aligned", "_matches", "_named", "_labels")

@@ -106,6 +106,36 @@ def test_notices_are_confirmed_by_their_key_phrase(spark):
     assert [labels[k] for k in range(4)] == ["cc-by-nc", "", "bsd", ""]
 
 
+def test_score_follows_how_much_of_a_notice_stands_there(spark):
+    notice = next(n for label, n, _ in license_scan.TEMPLATES if label == "bsd")
+    half = "redistribution and use in source and binary forms with or without modification"
+    texts = ["nothing of the kind", "redistribution and use in source and binary forms", half, notice,
+             "x " * 50 + notice.replace(" following ", " following, rather long, ") + " y" * 50, notice.replace("binary", "other")]
+    docs = spark.createDataFrame(list(enumerate(texts + ["other words"] * 30)), "doc_id int, text string")
+    got = {r.doc_id: r for r in license_scan.scan_licences(docs).collect()}
+    assert 0 == got[0].score < 0.5 < got[1].score < got[2].score < got[3].score
+    assert min(got[3].score, got[4].score) > 0.9999 and (got[5].labels, got[5].score) == ("", 0)
+
+
+def test_labels_match_a_search_for_key_phrases(spark):
+    """Random mixtures of the notices' own words, with pieces of notices between them."""
+    rng = random.Random(12)
+    pool = sorted({w for _, notice, _ in license_scan.TEMPLATES for w in notice.split()})
+    texts = []
+    for _ in range(80):
+        parts = []
+        for _ in range(rng.randrange(1, 5)):
+            words_of_one = rng.choice(license_scan.TEMPLATES)[1].split()
+            a = rng.randrange(len(words_of_one))
+            parts += words_of_one[a // 3 : a + 8] + rng.choices(pool, k=rng.randrange(6))
+        texts.append(" ".join(parts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    phrases = [(label, phrase) for label, _, phrase in license_scan.TEMPLATES] + [(v, k) for k, v in license_scan.BASE_PHRASES.items()]
+    for r in license_scan.scan_licences(docs).collect():
+        expected = {label for label, phrase in phrases if f" {phrase} " in f" {texts[r.doc_id]} "}
+        assert r.labels == ",".join(sorted(expected))
+
+
 def test_notices_in_most_documents_are_found(spark):
     docs = spark.createDataFrame([(k, "Licensed under CC BY-NC 4.0.") for k in range(3)], "doc_id int, text string")
     assert [r.labels for r in license_scan.scan_licences(docs).collect()] == ["cc-by-nc"] * 3
