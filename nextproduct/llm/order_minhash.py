@@ -45,7 +45,7 @@ BLOCK = 1 << 20
 #: 64-bit words of a profile; its hash ranges are the top ten bits.
 PROFILE_WORDS = 16
 #: Counters that tell rare shingles from frequent ones, each for a range of hashes.
-COUNTER_BITS = 20
+COUNTER_BITS = 21
 #: Anchors of a bucket in the first round after the classes are known, and how
 #: many times more there are after each further round.
 FIRST_ANCHORS = 64
@@ -113,16 +113,20 @@ def may_be_close(a: str, b: str, min_similarity: float) -> Column:
 
 
 def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, min_similarity: float) -> tuple[np.ndarray, int]:
-    """The shingles by which a text finds similar ones, rarest first, and how many of them do for shorter texts.
+    """The shingles by which a text finds similar ones, rarest first, and how many of them lead.
 
     Order the shingles of all texts alike, by ``counts`` of their hash range.
     Similar texts share so many that the first one they share is among those
     returned for the longer text, and among the leading ones of the shorter.
+    Shingles that are alone in their range are left out: no other text has them.
     """
     n = len(shingles)
     needed = lambda share: int(np.ceil(share * n - 1e-6))
-    order = np.lexsort((shingles, counts[shingles >> np.uint64(64 - COUNTER_BITS)]))
-    return shingles[order[: n - needed(min_similarity) + 1]], n - needed(2 * min_similarity / (1 + min_similarity)) + 1
+    common = counts[shingles >> np.uint64(64 - COUNTER_BITS)]
+    order = np.lexsort((shingles, common))
+    alone = int((common == 1).sum())
+    leading = n - needed(2 * min_similarity / (1 + min_similarity)) + 1
+    return shingles[order[alone : n - needed(min_similarity) + 1]], max(leading - alone, 0)
 
 
 def alignment_similarity(a: np.ndarray, b: np.ndarray, min_similarity: float = MIN_SIMILARITY) -> float:
@@ -231,7 +235,7 @@ def rare_buckets(texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
                 places, rare, leading = zip(*found)
                 sizes = [len(x) for x in rare]
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(np.repeat(places, sizes))),
+                    ids.take(pa.array(np.repeat(places, sizes), pa.int64())),
                     pa.array(np.concatenate(rare).view(np.int64)),
                     pa.array(np.concatenate([np.arange(size) < n for size, n in zip(sizes, leading)])),
                 ], ["doc_id", "key", "leads"])

@@ -105,7 +105,7 @@ def test_a_shared_passage_makes_no_large_group(spark):
 
 def test_similar_texts_share_a_rare_shingle():
     shingles = [M.labelled_shingles(w) for w in word_hashes(made_up_corpus())]
-    counts = np.random.default_rng(3).integers(0, 9, 1 << M.COUNTER_BITS)
+    counts = np.bincount((np.concatenate(shingles) >> np.uint64(64 - M.COUNTER_BITS)).astype(int), minlength=1 << M.COUNTER_BITS)
     rare = [M.rarest_shingles(x, counts, 0.8) for x in shingles]
     for a in range(len(shingles)):
         for b in range(len(shingles)):
