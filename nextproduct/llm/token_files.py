@@ -10,7 +10,7 @@ an id they ask for.
 from __future__ import annotations
 
 import os
-import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +31,9 @@ STRIPE_BYTES = 64 * 1024 * 1024
 REMEMBERED_BYTES = 144 << 20
 CHUNK_BYTES = 190
 #: New chunks encoded in one piece.
-JOINED_CHUNKS = 200
+JOINED_CHUNKS = 50
 
-_AMBIGUOUS = r"\s |\s\Z|\A\s"
+_SPACES = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace()]
 
 
 class ChunkEncoder:
@@ -54,11 +54,14 @@ class ChunkEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.cannot_split = re.compile("|".join([_AMBIGUOUS, *special]))
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ambiguous = [space + " " for space in _SPACES] + special
         self.remembered_bytes, self.held_bytes = remembered_bytes, 0
         self.known: dict[str, bytes] = {}
 
+    def can_split(self, text: str) -> bool:
+        return bool(text) and not (text[0].isspace() or text[-1].isspace() or any(a in text for a in self.ambiguous))
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
@@ -67,7 +70,7 @@ class ChunkEncoder:
 
         When they no longer fit, only the chunks needed now are kept.
         """
-        new = list(needed - self.known.keys())
+        new = list(needed.difference(self.known))
         size = sum(map(len, new)) + CHUNK_BYTES * len(new)
         if self.held_bytes + size > self.remembered_bytes:
             self.known = {c: self.known[c] for c in needed & self.known.keys()}
@@ -81,13 +84,10 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
-        pieces = [None if not t or self.cannot_split.search(t) else t.split(" ") for t in texts]
-        self._learn(set().union(*(p[1:] for p in pieces if p)))
-        known = self.known
-        return [
-            self.whole(t) if p is None else self.whole(p[0]) + b"".join([known[c] for c in p[1:]])
-            for t, p in zip(texts, pieces)
-        ]
+        split = [t.split(" ") if self.can_split(t) else [t] for t in texts]
+        first = [self.whole(chunks.pop(0)) for chunks in split]
+        self._learn(set().union(*split))
+        return [ids + b"".join(map(self.known.__getitem__, chunks)) for ids, chunks in zip(first, split)]
 
 
 def _token_lists(raw: list[bytes]) -> pa.Array:
