@@ -57,6 +57,13 @@ def test_churn_is_ranked_without_looking_ahead(spark):
     assert L.churn_scores(churn_table(spark, True).limit(0), dt.date(2017, 7, 1)).count() == 0
 
 
+def test_churn_features_send_no_table_of_customers_to_every_task(spark):
+    running = L.running_at(churn_table(spark, False), dt.date(2017, 7, 1), 3, large_customers=[1])
+    assert running.count() == len(running.collect()) > 500
+    plan = running._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [customer_id" in plan and "BroadcastHashJoin [customer_id" not in plan
+
+
 def test_spellings_share_one_name(spark):
     texts = ["Nuvem"] * 3 + ["NUVEM "] * 3 + ["núvem", "Nuvem Privada", "nuvem  privada", None, "E-mail Básico", "E-mail Básico", ""]
     got = {r["product"]: (r.canonical, r.rows, r.spellings) for r in C.unify_products(spark.createDataFrame([(t,) for t in texts], "product string")).collect()}
