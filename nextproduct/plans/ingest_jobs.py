@@ -50,7 +50,8 @@ def upsert_current_subscriptions(spark: SparkSession, tables_dir: str, files_per
     """
     root = work_dir(spark, "upsert_current_subscriptions")
     rows = read_table(spark, tables_dir, "subscription_rows")
-    first = G.upsert_files(rows, root, files_per_merge)
+    G.upsert_files(rows, root, files_per_merge)
     files = sorted(r["source_file"] for r in rows.select("source_file").distinct().collect())
     again = rows.where(rows.source_file.isin(files[-files_per_merge:]))
-    return spark.read.parquet(G.upsert_files(again, root, files_per_merge, start_from=first)).select(*G.CURRENT_COLUMNS)
+    G.upsert_files(again, root, files_per_merge)
+    return G.read_current(spark, root)

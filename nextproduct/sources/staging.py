@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextproduct.operators.cleaning import SOURCE_ORDER, keep_last
-from nextproduct.sources.paths import child_names, exists
 from nextproduct.sources.extract import STAGING_SCHEMA, parse_lines, split_outcomes
+from nextproduct.sources.paths import exists
+from nextproduct.sources.runs import live_runs, merge_rows, read_merged
 
 
 def done_files(spark: SparkSession, done_path: str) -> set[str]:
@@ -76,43 +76,25 @@ CURRENT_COLUMNS = (
 )
 
 
-def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Newest line per subscription of the current table and a batch of rows."""
-    incoming = batch.select(*CURRENT_COLUMNS)
-    both = incoming if current is None else current.select(*CURRENT_COLUMNS).unionByName(incoming)
-    return keep_last(both, ("subscription_id",), SOURCE_ORDER)
+def upsert_files(rows: DataFrame, table_root: str, files_per_merge: int = 1) -> None:
+    """Merge extract rows into the current-state table of ``table_root``, files in name order.
 
-
-def _next_version(spark: SparkSession, current_root: str) -> int:
-    names = child_names(spark, current_root)
-    versions = [int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()]
-    return max(versions) + 1 if versions else 0
-
-
-def upsert_files(rows: DataFrame, table_root: str, files_per_merge: int = 1, start_from: str | None = None) -> str:
-    """Merge extract rows into the current-state table, files in name order.
-
-    Starting from the table version ``start_from`` (or an empty table), each
-    merge of ``files_per_merge`` files writes a new version under
-    ``table_root/current``; rows with a null subscription_id go to
-    ``table_root/set_aside``. Returns the path of the last version.
+    Each merge takes ``files_per_merge`` files; rows with a null
+    subscription_id go to ``table_root/set_aside``. :func:`read_current` reads
+    the table.
     """
     spark = rows.sparkSession
     rows = rows.where(F.col("spare_field").isNull())
     files = sorted(r["source_file"] for r in rows.select("source_file").distinct().collect())
     write_file_partition(rows.where(F.col("subscription_id").isNull()), f"{table_root}/set_aside")
-    keyed = rows.where(F.col("subscription_id").isNotNull())
-    current = spark.read.parquet(start_from) if start_from else None
-    version_path = start_from
-    version = _next_version(spark, f"{table_root}/current")
-    for start in range(0, len(files), files_per_merge):
-        group = files[start:start + files_per_merge]
-        merged = merge_current(current, keyed.where(F.col("source_file").isin(group)))
-        version_path = f"{table_root}/current/v{version:06d}"
-        merged.write.mode("overwrite").parquet(version_path)
-        current = spark.read.parquet(version_path)
-        version += 1
-    if version_path is None:
-        version_path = f"{table_root}/current/v{version:06d}"
-        spark.createDataFrame([], keyed.select(*CURRENT_COLUMNS).schema).write.mode("overwrite").parquet(version_path)
-    return version_path
+    keyed = rows.where(F.col("subscription_id").isNotNull()).select(*CURRENT_COLUMNS)
+    number = max((last for _, last in live_runs(spark, f"{table_root}/current")), default=-1) + 1
+    for k, start in enumerate(range(0, len(files), files_per_merge), number):
+        merge_rows(keyed.where(F.col("source_file").isin(files[start:start + files_per_merge])), f"{table_root}/current", k)
+    if not files and not number:
+        merge_rows(keyed, f"{table_root}/current", 0)
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest line of every subscription merged so far."""
+    return read_merged(spark, f"{table_root}/current").select(*CURRENT_COLUMNS)

@@ -157,3 +157,18 @@ def test_lines_of_a_file_without_header_are_rejected(spark):
     staged, rejects = parse_extract_lines(lines)
     assert staged.count() == 0
     assert [tuple(r) for r in rejects.collect()] == [("f", 2, "no_header", 2)]
+
+
+def test_merging_small_files_does_not_rewrite_a_large_table(spark, tmp_path):
+    """Made-up rows: a file of 5,000 subscriptions, then files that change one and add one each."""
+    kinds = ("subscription_id string, customer_id bigint, product string, status string, monthly_price string, installed_at string, "
+             "billing_period string, source_file string, line_no bigint, extracted_at timestamp_ntz, spare_field string")
+    line = lambda f, n, s: (s, n, "Email", "Ativo", f"{n},00", "2017-01-01", "Mensal", f, n, None, None)
+    data = [line("f0", n, f"s{n}") for n in range(5000)] + [line(f"f{k}", n, s) for k in range(1, 7) for n, s in ((1, "s7"), (2, f"new{k}"), (3, None))]
+    rows = spark.createDataFrame(data, kinds)
+    root = str(tmp_path)
+    for again in (rows, rows.where("source_file > 'f4'")):
+        G.upsert_files(again, root)
+        table = {r.subscription_id: (r.source_file, r.line_no) for r in G.read_current(spark, root).collect()}
+        assert len(table) == 5006 and table["s7"] == ("f6", 1) and table["s8"] == ("f0", 8) and table["new3"] == ("f3", 2)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{root}/current").count() < 5100
