@@ -17,6 +17,10 @@ from nextproduct.sources.paths import exists
 from nextproduct.sources.runs import live_runs, merge_rows, read_merged
 
 
+#: Jobs that one ingest is cut into; a stop loses the work of one of them at most.
+JOBS = 8
+
+
 def done_files(spark: SparkSession, done_path: str) -> set[str]:
     if not exists(spark, done_path):
         return set()
@@ -31,11 +35,13 @@ def write_file_partition(df: DataFrame, path: str) -> None:
 
 def ingest_by_file(
     lines: DataFrame, parsed_path: str, done_path: str,
-    max_files: int | None = None, files_per_job: int = 1,
+    max_files: int | None = None, files_per_job: int | None = None,
 ) -> list[str]:
     """Ingest the files of ``lines`` in name order, skipping finished ones.
 
-    Files go ``files_per_job`` at a time into one Spark job; they are marked
+    Files go ``files_per_job`` at a time into one Spark job, by default so many
+    that there are at most ``JOBS`` jobs, since each job looks through all lines
+    for its files; they are marked
     done only after their rows are written, so a stop inside a job leaves
     unmarked files whose partial partitions the next run replaces. Accepted
     and rejected lines go to one table, so lines are parsed once. Stops
@@ -48,6 +54,8 @@ def ingest_by_file(
     todo = [f for f in files if f not in finished]
     if max_files is not None:
         todo = todo[:max_files]
+    if files_per_job is None:
+        files_per_job = max(1, -(-len(todo) // JOBS))
     for start in range(0, len(todo), files_per_job):
         group = todo[start:start + files_per_job]
         write_file_partition(parse_lines(lines.where(F.col("source_file").isin(group))), parsed_path)

@@ -1,6 +1,7 @@
 """The raw-line ingest against a plain-Python reading of the same lines."""
 
 import csv
+import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -172,3 +173,15 @@ def test_merging_small_files_does_not_rewrite_a_large_table(spark, tmp_path):
         table = {r.subscription_id: (r.source_file, r.line_no) for r in G.read_current(spark, root).collect()}
         assert len(table) == 5006 and table["s7"] == ("f6", 1) and table["s8"] == ("f0", 8) and table["new3"] == ("f3", 2)
     assert spark.read.option("recursiveFileLookup", True).parquet(f"{root}/current").count() < 5100
+
+
+def test_ingest_of_many_files_takes_a_bounded_number_of_jobs(spark, tmp_path):
+    """Made-up files of one line each; a stop in between loses nothing."""
+    rows = [(f"f{k:02d}", n, bytearray(t.encode())) for k in range(20) for n, t in ((1, HEADER), (2, f"{k};p{k};Voz"))]
+    lines, done = _lines_df(spark, rows), str(tmp_path / "done")
+    assert G.ingest_by_file(lines, str(tmp_path / "parsed"), done, max_files=1) == ["f00"]
+    assert len(G.ingest_by_file(lines, str(tmp_path / "parsed"), done)) == 19
+    assert sorted(r.customer_id for r in G.read_staging(spark, str(tmp_path / "parsed")).collect()) == list(range(20))
+    # Every job adds its marks in one go, in files that share the job's id.
+    marks = {f.split("-", 2)[2] for f in os.listdir(done) if f.startswith("part-")}
+    assert len(marks) <= 1 + G.JOBS
