@@ -1,8 +1,13 @@
 """Nearest neighbours, matrix comparison and cross-validation on made-up rows."""
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
+from nextproduct.operators import evaluation as E
 from nextproduct.operators import propensity as P
+from nextproduct.operators import ranking as R
 from nextproduct.operators.drift import kendall_tau, matrix_drift
 from nextproduct.operators.evaluation import compare_offers
 from nextproduct.operators.neighbours import neighbour_votes, predict_next
@@ -104,3 +109,27 @@ def test_saved_matrix_scores_csv_files(spark, small_dir, tmp_path):
     expected, _ = score_subscriptions(rows, load_matrix(spark, f"{root}/matrix"), f"{root}/from_table")
     got = score_files(spark, f"{root}/matrix", str(tmp_path), f"{root}/from_files")
     assert got.count() and sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_top_products_begin_the_full_ranking(spark):
+    """Made-up counts with many ties, in two groups; some keys lift fewer products than are asked for."""
+    rng = random.Random(3)
+    rows = {(g, level, (key,), f"p{rng.randrange(12)}"): rng.randrange(1, 4) for g in "ab" for level in (2, 3) for key in "uvwxyz" for _ in range(rng.randrange(1, 9))}
+    counts = spark.createDataFrame([(g, level, list(k), p, n) for (g, level, k, p), n in rows.items()], "g string, level int, prefix array<string>, next_product string, n bigint")
+    for k in (1, 5, 20):
+        whole = {(r.g, r.level, *r.prefix): [x["product"] for x in r.ranked][:k] for r in R.rank_transitions(counts, False, ("g",)).collect()}
+        assert {(r.g, r.level, *r.prefix): r.top for r in R.top_products(counts, k, ("g",)).collect()} == whole
+
+
+def test_backtest_orders_purchases_once_for_all_rounds(spark, monkeypatch):
+    """Customers 1 to 3 bought A, then B; 4 bought B second, 5 C, both in March, and 6 has a purchase without a date."""
+    day = lambda month, d=1: dt.datetime(2017, month, d)
+    bought = [(c, "A", day(1)) for c in range(1, 7)] + [(c, "B", day(2)) for c in (1, 2, 3)] + [(4, "C", day(3, 9)), (4, "B", day(3, 2)), (5, "C", day(3)), (6, "B", None)]
+    clean = spark.createDataFrame([(c, f"s{k}", p, d) for k, (c, p, d) in enumerate(bought)], "customer_id bigint, subscription_id string, product string, installed_at timestamp_ntz")
+    ordered, first_purchases = [], E.first_purchases
+    monkeypatch.setattr(E, "first_purchases", lambda rows, *a: ordered.append(rows.count()) or first_purchases(rows, *a))
+    got = E.walk_forward_backtest(clean, [dt.date(2017, m, 1) for m in (1, 2, 3, 4)], k=1)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (dt.date(2017, 1, 1), 0, 0, 0), (dt.date(2017, 2, 1), 3, 0, 0), (dt.date(2017, 3, 1), 2, 2, 1), (dt.date(2017, 4, 1), 0, 0, 0),
+    ]
+    assert ordered == [len(bought)]
