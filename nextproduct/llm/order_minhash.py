@@ -27,7 +27,6 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -173,15 +172,20 @@ def _sketch_batches(sketches: int, kept: int):
 
 
 def _verifier(min_similarity: float):
-    def verify(a: pd.Series, b: pd.Series) -> pd.Series:
-        last, shingles_of_last, out = None, None, []
-        for left, right in zip(a, b):
-            if right != last:
-                last, shingles_of_last = right, labelled_shingles(word_hashes([right])[0])
-            out.append(alignment_similarity(labelled_shingles(word_hashes([left])[0]), shingles_of_last, min_similarity))
-        return pd.Series(out, dtype="float64")
+    """Similarity of the pairs (``a``, ``b``, ``text_a``, ``text_b``), a bounded amount of text at a time."""
 
-    return F.pandas_udf(verify, "double")
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = sum(pc.fill_null(pc.binary_length(batch.column(k)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for k in (2, 3))
+            for rows in slices(lengths):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                left, right = part.column(2).to_pylist(), part.column(3).to_pylist()
+                texts = list(dict.fromkeys(left + right))  # one text can be in many pairs
+                shingles = {t: labelled_shingles(w) for t, w in zip(texts, word_hashes(texts))}
+                found = [alignment_similarity(shingles[x], shingles[y], min_similarity) for x, y in zip(left, right)]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"])
+
+    return verify
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -190,11 +194,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
     held = stored(texts.join(involved, "doc_id", "left_semi"), "near_texts")
     left = held.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = held.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    close = _verifier(min_similarity)("text_a", "text_b")
-    return stored(
-        pairs.join(left, "a").join(right, "b").select("a", "b", close.alias("similarity")).where(F.col("similarity") >= min_similarity),
-        "near_links",
-    )
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    judged = both.mapInArrow(_verifier(min_similarity), "a bigint, b bigint, similarity double")
+    return stored(judged.where(F.col("similarity") >= min_similarity), "near_links")
 
 
 def _pairs(one: str, other: str) -> list:

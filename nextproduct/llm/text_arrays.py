@@ -8,8 +8,9 @@ from nextproduct.llm.common import WORD_BYTES, process_cache
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-#: Text measured at once, and the powers that a worker keeps for it.
-SLICE_CHARS = 1 << 20
+#: Text measured at once, and the powers that a worker keeps for it. Measuring
+#: takes several 64-bit numbers for each of its bytes, in every worker.
+SLICE_CHARS = 1 << 18
 KEPT_POWERS = 1 << 21
 
 

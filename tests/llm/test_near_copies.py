@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from nextproduct.llm import order_minhash as M
 from nextproduct.llm.text_arrays import word_hashes
@@ -148,3 +149,17 @@ def test_odd_rows(spark):
     assert got.where("doc_id IS NULL AND kept AND class_id IS NULL").count() == 2
     assert got.where("doc_id IN (0, 1, 2, 3)").select("class_id").distinct().count() == 1
     assert M.near_classes(no_docs(spark)).count() == 0
+
+
+def test_pairs_are_compared_a_bounded_amount_of_text_at_a_time():
+    """A batch of 200 pairs around one long text is hashed in parts, each text once in a part."""
+    text = " ".join(f"w{k}" for k in range(4000))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([0] * 200), pa.array(range(1, 201)), pa.array([text] * 200), pa.array([text + f" {k}" for k in range(199)] + ["other"])],
+        ["a", "b", "text_a", "text_b"],
+    )
+    found = list(M._verifier(0.8)(iter([batch])))
+    assert len(found) > 10 and max(part.num_rows for part in found) < 20
+    rows = [row for part in found for row in part.to_pylist()]
+    assert [r["b"] for r in rows] == list(range(1, 201))
+    assert all(r["similarity"] > 0.99 for r in rows[:-1]) and rows[-1]["similarity"] == 0
