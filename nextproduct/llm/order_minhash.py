@@ -11,8 +11,8 @@ Groups of copies can be large, so a bucket of agreeing documents is not
 expanded into pairs at once. Every member is first compared with one anchor,
 the member that agrees with most other documents. Links are joined into classes
 by repeated joins, not on the driver. Where a bucket then holds several classes,
-more of its members become anchors and are compared with those of the other
-classes; that settles all but large buckets.
+members outside its largest class become anchors and are compared with those of
+the other classes; that settles all buckets but those with many such members.
 
 A large bucket that still holds several classes mostly owes its size to a passage
 that unrelated documents share. Its documents are grouped anew by their rarest
@@ -251,28 +251,41 @@ def _shared_keys(agreed: DataFrame, job: str) -> DataFrame:
     return stored(agreed.join(sizes, "key"), job)
 
 
-#: A member that leads is an anchor in the round in which its place is reached.
-_PLACE_IN_BUCKET = "pmod(xxhash64(doc_id), 1073741824) / 1073741824 * members"
+def _with_class(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add the ``class_id`` of every member; one without links is its own class."""
+    return buckets.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def _with_places(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Buckets that hold several classes, and the ``place`` at which a member becomes an anchor.
+
+    Members of a bucket's largest class have none: of two members in different
+    classes at least one is outside it, so the others meet every such pair.
+    """
+    classed = _with_class(buckets, classes)
+    largest = classed.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "class_id")).alias("largest"), F.sum("n").alias("all")
+    ).select("key", F.col("largest.class_id").alias("largest"), (F.col("all") - F.col("largest.n")).alias("outside")).where("outside > 0")
+    place = F.expr("pmod(xxhash64(doc_id), 1073741824) / 1073741824 * outside")
+    return classed.join(largest, "key").select(*buckets.columns, F.when(F.col("class_id") != F.col("largest"), place).alias("place"))
 
 
 def _unsettled(buckets: DataFrame, classes: DataFrame, met: int) -> DataFrame:
     """Members, with their class, of buckets that hold several classes and anchors from place ``met`` on, written."""
-    classed = buckets.join(classes, "doc_id", "left").withColumns({"class_id": F.coalesce("class_id", "doc_id"), "place": F.expr(_PLACE_IN_BUCKET)})
-    mixed = classed.groupBy("key").agg(
-        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.max(F.when(F.col("leads"), F.col("place"))).alias("last")
-    ).where((F.col("low") < F.col("high")) & (F.col("last") >= met))
-    return stored(classed.join(mixed.select("key"), "key"), "near_waiting")
+    classed = _with_class(buckets, classes)
+    mixed = classed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.max("place").alias("last"))
+    return stored(classed.join(mixed.where((F.col("low") < F.col("high")) & (F.col("last") >= met)).select("key"), "key"), "near_waiting")
 
 
 def _met_across_classes(waiting: DataFrame, profiles: DataFrame, met: int, limit: int, min_similarity: float) -> DataFrame:
     """Pairs of the anchors from place ``met`` to ``limit`` and members of other classes that may be close."""
     parts = F.ceil(F.col("members") / BUCKET_PART).cast("int")
     profiled = waiting.join(profiles, "doc_id")
-    anchors = profiled.where(F.col("leads") & (F.col("place") >= met) & (F.col("place") < limit)).select(
-        "key", *[F.col(c).alias(f"anchor_{c}") for c in ("doc_id", "class_id", "profile")], F.explode(F.sequence(F.lit(1), parts)).alias("part")
+    anchors = profiled.where((F.col("place") >= met) & (F.col("place") < limit)).select(
+        "key", *[F.col(c).alias(f"anchor_{c}") for c in ("doc_id", "class_id", "leads", "profile")], F.explode(F.sequence(F.lit(1), parts)).alias("part")
     )
     members = profiled.withColumn("part", F.pmod(F.xxhash64("key", "doc_id"), parts).cast("int") + 1)
-    apart = (F.col("class_id") != F.col("anchor_class_id")) & may_be_close("profile", "anchor_profile", min_similarity)
+    apart = (F.col("class_id") != F.col("anchor_class_id")) & (F.col("leads") | F.col("anchor_leads")) & may_be_close("profile", "anchor_profile", min_similarity)
     return members.join(anchors, ["key", "part"]).where(apart).select(*_pairs("doc_id", "anchor_doc_id")).distinct()
 
 
@@ -295,21 +308,21 @@ def link_near_copies(sketched: DataFrame, texts: DataFrame, min_similarity: floa
     tested = stored(starred.where(may_be_close("profile_a", "profile_b", min_similarity)).select("a", "b"), "near_pairs")
     classes = connected_classes(_verified(tested, texts, min_similarity))
 
-    buckets, by_sketch, met, limit = agreed, True, 0, FIRST_ANCHORS
+    buckets, by_sketch, met, limit = _with_places(agreed, classes), True, 0, FIRST_ANCHORS
     while True:
         waiting = _unsettled(buckets, classes, met)
         if waiting.isEmpty():
             return classes
-        if by_sketch and met:
+        if by_sketch and met > FIRST_ANCHORS:
             held = stored(texts.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi"), "near_texts")
-            buckets = _shared_keys(rare_buckets(held, min_similarity).distinct(), "near_buckets")
+            buckets = _with_places(_shared_keys(rare_buckets(held, min_similarity).distinct(), "near_buckets"), classes)
             by_sketch, met, limit = False, 0, FIRST_ANCHORS
             continue
         pairs = stored(_met_across_classes(waiting, profiles, met, limit, min_similarity).join(tested, ["a", "b"], "left_anti"), "near_pairs")
         links = _verified(pairs, texts, min_similarity).select("a", "b")
         if not links.isEmpty():
             classes = connected_classes(links.unionByName(classes.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))))
-        tested = tested.unionByName(pairs)
+        tested, buckets = tested.unionByName(pairs), waiting.drop("class_id")
         met, limit = limit, limit * MORE_ANCHORS
 
 

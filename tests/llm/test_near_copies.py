@@ -95,6 +95,19 @@ def test_large_buckets_match_all_pairs(spark, monkeypatch):
     assert [got[k] for k in range(len(texts))] == classes_by_all_pairs(texts)
 
 
+def test_one_large_class_needs_no_rare_shingles(spark, monkeypatch):
+    """Made-up near copies of one text, and ten texts that share much of it, are settled by comparing the ten."""
+    monkeypatch.setattr(M, "rare_buckets", None)
+    rng = random.Random(3)
+    base, texts = [f"w{k}" for k in range(200)], []
+    for k in range(300):
+        texts.append(" ".join(base[:k % 190] + [f"n{k}"] + base[k % 190 + 1 :]))
+    texts += [" ".join(base[:150] + [f"o{rng.random()}" for _ in range(50)]) for _ in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in M.near_classes(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == [0] * 300 + list(range(300, 310))
+
+
 def test_a_shared_passage_makes_no_large_group(spark):
     """2,200 texts that share most of their words need about one comparison for each near copy."""
     texts = texts_around_a_passage(2000, 50, 150)
