@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextproduct.llm.common import process_cache
+from nextproduct.llm.common import process_cache, stored
 from nextproduct.llm.text_arrays import slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -54,40 +54,49 @@ class ChunkEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ambiguous = [space + " " for space in _SPACES] + special
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered_bytes, self.held_bytes = remembered_bytes, 0
         self.known: dict[str, bytes] = {}
 
     def can_split(self, text: str) -> bool:
-        return bool(text) and not (text[0].isspace() or text[-1].isspace() or any(a in text for a in self.ambiguous))
+        if not text or text[0].isspace() or text[-1].isspace():
+            return False
+        if any(space in text and space + " " in text for space in _SPACES):  # one character is found much faster than two
+            return False
+        return not any(name in text for name in self.special)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, needed: set[str]) -> None:
-        """Encode the chunks not met before, each with the space before it.
+    def _learn(self, new: list[str]) -> dict[str, bytes]:
+        """The ids of chunks not met before, each with the space before it.
 
-        When they no longer fit, only the chunks needed now are kept.
+        When they no longer fit beside the chunks met earlier, those are forgotten.
         """
-        new = list(needed.difference(self.known))
         size = sum(map(len, new)) + CHUNK_BYTES * len(new)
         if self.held_bytes + size > self.remembered_bytes:
-            self.known = {c: self.known[c] for c in needed & self.known.keys()}
-            self.held_bytes = sum(map(len, self.known)) + CHUNK_BYTES * len(self.known)
+            self.known, self.held_bytes = {}, 0
         self.held_bytes += size
+        learned: dict[str, bytes] = {}
         parts = [new[k : k + JOINED_CHUNKS] for k in range(0, len(new), JOINED_CHUNKS)]
         for part, encoded in zip(parts, self.tokenizer.encode_batch_fast([" " + " ".join(p) for p in parts], add_special_tokens=False)):
             ids = np.array(encoded.ids, dtype="<u4")
             raw, at = ids.tobytes(), np.flatnonzero(self.opens[ids]) * 4
-            self.known.update(zip(part, (raw[i:j] for i, j in zip(at.tolist(), [*at[1:].tolist(), len(raw)]))))
+            learned.update(zip(part, (raw[i:j] for i, j in zip(at.tolist(), [*at[1:].tolist(), len(raw)]))))
+        self.known.update(learned)
+        return learned
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
         split = [t.split(" ") if self.can_split(t) else [t] for t in texts]
         first = [self.whole(chunks.pop(0)) for chunks in split]
-        self._learn(set().union(*split))
-        return [ids + b"".join(map(self.known.__getitem__, chunks)) for ids, chunks in zip(first, split)]
+        found = [list(map(self.known.get, chunks)) for chunks in split]
+        gaps = [[k for k, ids in enumerate(held) if ids is None] for held in found]
+        learned = self._learn(list({chunks[k] for chunks, at in zip(split, gaps) for k in at}))
+        for chunks, held, at in zip(split, found, gaps):
+            for k in at:
+                held[k] = learned[chunks[k]]
+        return [ids + b"".join(held) for ids, held in zip(first, found)]
 
 
 def _token_lists(raw: list[bytes]) -> pa.Array:
@@ -153,8 +162,9 @@ def token_index(written: DataFrame) -> DataFrame:
     ``n_tokens`` and ``ids_crc32``. Running totals are taken inside each id
     range and shifted by the totals of the ranges before it.
     """
-    sizes = written.select("range_no", "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.pandas_udf(ids_crc32, "bigint")("ids").alias("ids_crc32"))
-    totals = written.groupBy("range_no").agg(F.sum(F.size("ids")).alias("n")).collect()  # one row for each range
+    measured = written.select("range_no", "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.pandas_udf(ids_crc32, "bigint")("ids").alias("ids_crc32"))
+    sizes = stored(measured, "token_sizes")  # so that the ids are read once
+    totals = sizes.groupBy("range_no").agg(F.sum("n_tokens").alias("n")).collect()  # one row for each range
     offsets, before = [], 0
     for row in sorted(totals, key=lambda r: r.range_no):
         offsets.append((row.range_no, before))

@@ -153,5 +153,6 @@ def test_token_files_round_trip(spark, tmp_path):
         assert np.array(ids[r.doc_id], "<u4").tobytes() == raw
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(raw) // 4, zlib.crc32(raw))
         start += r.n_tokens
+    assert not set(token_files.token_index(written).inputFiles()) & set(written.inputFiles())  # the ids were read once, not again for the result
     token_files.write_tokens(no_docs(spark), str(tmp_path / "none"), TOKENIZER)
     assert token_files.token_index(spark.read.schema(written.schema).orc(str(tmp_path / "none"))).count() == 0
